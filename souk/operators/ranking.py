@@ -16,8 +16,11 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based rank of each row in ``order`` (which must break all ties)."""
+                    partitions: int | None = None, total_name: str | None = None) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row in ``order`` (which must break all ties).
+
+    With ``total_name``, also add the number of rows, taken from the same per-partition counts.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -28,12 +31,16 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
               .agg(F.count(F.lit(1)).alias("_n")))
     offsets = counts.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    return (ordered.withColumn("_part", F.shiftright("_mid", 33))
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"))
+    out = (ordered.withColumn("_part", F.shiftright("_mid", 33))
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0))
                                + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
+    if total_name:
+        out = out.withColumn(total_name, F.col("_total").cast("bigint"))
+    return out.drop("_total")
 
 
 def keyed_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
