@@ -82,3 +82,41 @@ def default_addresses(spark: SparkSession, tables) -> DataFrame:
                  F.min("address_id").alias("_first"))
             .select("user_id", F.coalesce("_flagged", "_first").alias("address_id"),
                     F.col("_flagged").isNotNull().alias("flagged")))
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+USER_ROLES_SQL = """
+SELECT user_id, CASE WHEN list_contains(roles, 'admin') THEN 'admin' WHEN list_contains(roles, 'vendor') THEN 'vendor'
+                     WHEN list_contains(roles, 'customer') THEN 'customer' END AS role
+FROM accounts
+"""
+
+ROLE_DIRECTORY_SQL = """
+SELECT r.role, a.user_id, a.name
+FROM accounts a JOIN (VALUES ('customer'), ('vendor'), ('admin')) r(role) ON list_contains(a.roles, r.role)
+"""
+
+USER_PROFILES_SQL = "SELECT user_id, name, email, username FROM accounts"
+
+MATCH_ACCOUNTS_SQL = """
+WITH k AS (SELECT user_id, rtrim(lower(email), ' ') AS ek, rtrim(lower(username), ' ') AS uk FROM accounts),
+pairs AS (
+    SELECT a.user_id, b.user_id AS other_user_id, bool_or(a.ek = b.ek) AS e, bool_or(a.uk = b.uk) AS u
+    FROM k a JOIN k b ON a.user_id < b.user_id AND (a.ek = b.ek OR a.uk = b.uk)
+    GROUP BY a.user_id, b.user_id)
+SELECT user_id, other_user_id, CASE WHEN e AND u THEN 'both' WHEN e THEN 'email' ELSE 'username' END AS matched_on
+FROM pairs
+"""
+
+USER_ADDRESSES_SQL = """
+SELECT address_id, user_id,
+       '[' || COALESCE(address_type, 'Home') || '] ' || receiver_name || ' - ' || address_line1 || ', ' || city AS label,
+       is_default
+FROM addresses
+"""
+
+DEFAULT_ADDRESSES_SQL = """
+SELECT user_id, COALESCE(max(CASE WHEN is_default THEN address_id END), min(address_id)) AS address_id,
+       max(CASE WHEN is_default THEN address_id END) IS NOT NULL AS flagged
+FROM addresses GROUP BY user_id
+"""

@@ -276,3 +276,101 @@ def vendor_products(spark: SparkSession, tables, vendor_id=None) -> DataFrame:
         rows = rows.where(F.col("vendor_id") == F.lit(vendor_id))
     return rows.select("product_id", "vendor_id", "title", "category", "price", "discount_price",
                        "warranty_period")
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+_RATINGS_SQL = """
+    SELECT product_id,
+           ((SUM(rating)::BIGINT * 20000 + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 10000.0 AS avg_rating,
+           COUNT(*)::BIGINT AS review_count
+    FROM reviews GROUP BY product_id
+"""
+
+RATING_SUMMARY_SQL = f"""
+SELECT l.product_id, COALESCE(r.avg_rating, 0.0) AS avg_rating, COALESCE(r.review_count, 0)::BIGINT AS review_count
+FROM listings l LEFT JOIN ({_RATINGS_SQL}) r USING (product_id)
+"""
+
+CATALOG_SEARCH_WIDGET_IN_STOCK_SQL = f"""
+SELECT l.product_id, l.title, a.name AS vendor_name, l.category, l.warranty_period, l.price, l.discount_price,
+       l.discount_deadline, COALESCE(r.avg_rating, 0.0) AS avg_rating,
+       COALESCE(r.review_count, 0)::BIGINT AS review_count, v.variant_id, v.size, v.color, v.stock
+FROM listings l
+JOIN accounts a ON a.user_id = l.vendor_id AND list_contains(a.roles, 'vendor')
+JOIN variants v ON v.product_id = l.product_id AND v.stock > 0
+LEFT JOIN ({_RATINGS_SQL}) r ON r.product_id = l.product_id
+WHERE l.title ILIKE '%widget%' OR l.description ILIKE '%widget%' OR a.name ILIKE '%widget%'
+"""
+
+PRODUCT_CARDS_WIDGET_IN_STOCK_SQL = f"""
+WITH first_variant AS (
+    SELECT product_id, arg_min(variant_id, variant_id) AS first_variant_id, arg_min(stock, variant_id) AS first_stock
+    FROM variants WHERE stock > 0 GROUP BY product_id)
+SELECT l.product_id, l.title,
+       CASE WHEN length(l.description) > 100 THEN substr(l.description, 1, 100) || '...' ELSE l.description END
+           AS short_description,
+       a.name AS vendor_name,
+       (CASE WHEN l.warranty_period = 0 THEN 12 ELSE l.warranty_period END)::INTEGER AS warranty_months,
+       l.price,
+       CASE WHEN l.discount_price IS NOT NULL AND (l.discount_deadline IS NULL
+                 OR l.discount_deadline > TIMESTAMP '2026-04-22 10:30:00') THEN l.discount_price ELSE l.price END
+           AS effective_price,
+       CASE WHEN r.review_count > 0 THEN round_even(r.avg_rating, 0)::INTEGER END AS stars,
+       COALESCE(r.review_count, 0)::BIGINT AS review_count,
+       l.image_urls[1] AS main_image, f.first_variant_id, f.first_stock,
+       (f.first_stock IS NULL OR f.first_stock = 0) AS out_of_stock,
+       CASE WHEN l.discount_deadline > TIMESTAMP '2026-04-22 10:30:00'
+            THEN ((epoch_us(l.discount_deadline) - epoch_us(TIMESTAMP '2026-04-22 10:30:00')) // 1000000)::BIGINT
+       END AS seconds_left
+FROM listings l
+JOIN accounts a ON a.user_id = l.vendor_id AND list_contains(a.roles, 'vendor')
+JOIN first_variant f ON f.product_id = l.product_id
+LEFT JOIN ({_RATINGS_SQL}) r ON r.product_id = l.product_id
+WHERE l.title ILIKE '%widget%' OR l.description ILIKE '%widget%' OR a.name ILIKE '%widget%'
+"""
+
+SEARCH_PRODUCTS_PHONE_SQL = """
+SELECT l.product_id, l.title, l.price, l.discount_price, v.variant_id, v.size, v.color, v.stock
+FROM listings l JOIN variants v ON v.product_id = l.product_id
+WHERE l.title ILIKE '%phone%' OR l.description ILIKE '%phone%'
+"""
+
+PRODUCT_STOCK_SQL = """
+SELECT l.product_id, l.vendor_id, COALESCE(SUM(v.stock), 0)::BIGINT AS total_stock,
+       COUNT(v.variant_id)::BIGINT AS variant_count
+FROM listings l LEFT JOIN variants v ON v.product_id = l.product_id
+GROUP BY l.product_id, l.vendor_id
+"""
+
+FACET_VALUES_SQL = """
+SELECT facet, lower(value) AS key, min(value) AS value FROM (
+    SELECT 'color' AS facet, color AS value FROM variants
+    UNION ALL SELECT 'category', category FROM listings
+    UNION ALL SELECT 'size', size FROM variants WHERE size <> ''
+) WHERE value IS NOT NULL GROUP BY facet, lower(value)
+"""
+
+PRODUCTS_BY_VARIANT_IN_STOCK_SQL = """
+SELECT v.variant_id, v.product_id, l.title, l.category, l.price, v.color, v.size, v.stock
+FROM variants v JOIN listings l ON l.product_id = v.product_id WHERE v.stock > 0
+"""
+
+PRODUCTS_IN_PRICE_RANGE_SQL = """
+SELECT v.variant_id, v.product_id, l.title, COALESCE(l.discount_price, l.price) AS list_price, v.stock
+FROM variants v JOIN listings l ON l.product_id = v.product_id
+WHERE v.stock > 0 AND COALESCE(l.discount_price, l.price) BETWEEN 50.00 AND 500.00
+"""
+
+PRODUCT_INDEX_SQL = """
+SELECT product_id, title, row_number() OVER (ORDER BY lower(title) COLLATE "C", product_id)::BIGINT AS position
+FROM listings
+"""
+
+PRODUCT_VENDORS_SQL = """
+SELECT l.product_id, l.title, l.vendor_id, a.name AS vendor_name
+FROM listings l JOIN accounts a ON a.user_id = l.vendor_id AND list_contains(a.roles, 'vendor')
+"""
+
+VENDOR_PRODUCTS_SQL = """
+SELECT product_id, vendor_id, title, category, price, discount_price, warranty_period FROM listings
+"""

@@ -67,3 +67,37 @@ def admin_dashboard(spark: SparkSession, tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("m.metric", "m.value")
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+VENDOR_DASHBOARD_SQL = """
+WITH lines AS (
+    SELECT l.vendor_id, pl.order_id, p.customer_id, pl.quantity * COALESCE(l.discount_price, l.price) AS value
+    FROM (SELECT DISTINCT ON (order_id, variant_id) * FROM purchase_lines) pl
+    JOIN variants v ON v.variant_id = pl.variant_id JOIN listings l ON l.product_id = v.product_id
+    JOIN purchases p ON p.order_id = pl.order_id),
+sales AS (SELECT vendor_id, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS customers,
+                 SUM(value) AS list_sales FROM lines GROUP BY vendor_id),
+prods AS (SELECT vendor_id, COUNT(*) AS products FROM listings GROUP BY vendor_id),
+stock AS (SELECT l.vendor_id, SUM(v.stock) AS total_stock FROM variants v JOIN listings l ON l.product_id = v.product_id
+          GROUP BY l.vendor_id)
+SELECT a.user_id AS vendor_id, a.name AS vendor_name, COALESCE(p.products, 0)::BIGINT AS products,
+       COALESCE(st.total_stock, 0)::BIGINT AS total_stock, COALESCE(s.orders, 0)::BIGINT AS orders,
+       COALESCE(s.customers, 0)::BIGINT AS customers, COALESCE(s.list_sales, 0)::DECIMAL(20,2) AS list_sales
+FROM accounts a LEFT JOIN prods p ON p.vendor_id = a.user_id LEFT JOIN stock st ON st.vendor_id = a.user_id
+LEFT JOIN sales s ON s.vendor_id = a.user_id
+WHERE list_contains(a.roles, 'vendor')
+"""
+
+ADMIN_DASHBOARD_SQL = """
+SELECT 'accounts' AS metric, COUNT(*)::BIGINT AS value FROM accounts
+UNION ALL SELECT 'customers', COUNT(*) FILTER (WHERE list_contains(roles, 'customer')) FROM accounts
+UNION ALL SELECT 'vendors', COUNT(*) FILTER (WHERE list_contains(roles, 'vendor')) FROM accounts
+UNION ALL SELECT 'admins', COUNT(*) FILTER (WHERE list_contains(roles, 'admin')) FROM accounts
+UNION ALL SELECT 'products', COUNT(*) FROM listings
+UNION ALL SELECT 'orders', COUNT(*) FROM purchases
+UNION ALL SELECT 'claims', COUNT(*) FROM claims c WHERE EXISTS (
+    SELECT 1 FROM variants v JOIN listings l ON l.product_id = v.product_id WHERE v.variant_id = c.variant_id)
+UNION ALL SELECT 'pending_claims', COUNT(*) FROM claims c WHERE c.status = 'Pending' AND EXISTS (
+    SELECT 1 FROM variants v JOIN listings l ON l.product_id = v.product_id WHERE v.variant_id = c.variant_id)
+"""

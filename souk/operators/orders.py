@@ -143,3 +143,69 @@ def returnable_lines(spark: SparkSession, tables) -> DataFrame:
             .select("customer_id", "order_id", "variant_id",
                     F.concat(F.col("title"), F.lit(" ("), F.col("color"), F.lit(" / "), F.col("size"), F.lit(")"))
                     .alias("label")))
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+_ORDER_LINES_SQL = """
+    SELECT pl.order_id, pl.variant_id, pl.quantity, pl.item_status, pl.price_paid, v.product_id, l.vendor_id, l.title,
+           v.size, v.color, l.price, l.discount_price, l.discount_deadline
+    FROM (SELECT DISTINCT ON (order_id, variant_id) * FROM purchase_lines) pl
+    JOIN variants v ON v.variant_id = pl.variant_id JOIN listings l ON l.product_id = v.product_id
+"""
+
+ORDER_LINE_DETAILS_SQL = f"""
+SELECT order_id, variant_id, product_id, vendor_id, title, size, color, quantity, item_status,
+       CASE WHEN discount_price IS NOT NULL AND (discount_deadline IS NULL
+                 OR discount_deadline > TIMESTAMP '2026-04-22 10:30:00') THEN discount_price ELSE price END
+           AS effective_price,
+       COALESCE(discount_price, price) AS list_price, price_paid
+FROM ({_ORDER_LINES_SQL})
+"""
+
+ORDER_SUMMARIES_SQL = f"""
+SELECT p.order_id, p.customer_id, p.order_status, p.total_price, p.ordered_at,
+       string_agg(x.title, ', ' ORDER BY x.variant_id) AS titles, COUNT(*)::BIGINT AS line_count
+FROM purchases p JOIN ({_ORDER_LINES_SQL}) x ON x.order_id = p.order_id
+GROUP BY p.order_id, p.customer_id, p.order_status, p.total_price, p.ordered_at
+"""
+
+ORDER_LIST_TOTALS_SQL = f"""
+SELECT order_id, SUM(quantity * COALESCE(discount_price, price))::DECIMAL(20,2) AS list_total
+FROM ({_ORDER_LINES_SQL}) GROUP BY order_id
+"""
+
+VENDOR_ORDER_TOTALS_SQL = f"""
+SELECT x.vendor_id, x.order_id, p.ordered_at, p.order_status,
+       SUM(x.quantity * COALESCE(x.discount_price, x.price))::DECIMAL(20,2) AS vendor_total
+FROM ({_ORDER_LINES_SQL}) x JOIN purchases p ON p.order_id = x.order_id
+GROUP BY x.vendor_id, x.order_id, p.ordered_at, p.order_status
+"""
+
+VENDOR_CUSTOMERS_SQL = """
+SELECT DISTINCT l.vendor_id, p.customer_id, a.name AS customer_name
+FROM purchase_lines pl JOIN variants v ON v.variant_id = pl.variant_id JOIN listings l ON l.product_id = v.product_id
+JOIN purchases p ON p.order_id = pl.order_id LEFT JOIN accounts a ON a.user_id = p.customer_id
+"""
+
+ORDER_STATUS_ROLLUP_SQL = """
+WITH ranked AS (
+    SELECT order_id, min(CASE WHEN item_status <> 'Cancelled' THEN
+        CASE item_status WHEN 'Confirmed' THEN 1 WHEN 'Handed to delivery partner' THEN 2 WHEN 'Shipped' THEN 3
+                         WHEN 'Delivered' THEN 4 ELSE 0 END END) AS r
+    FROM purchase_lines GROUP BY order_id)
+SELECT p.order_id, p.order_status,
+       CASE WHEN x.order_id IS NULL THEN p.order_status WHEN x.r IS NULL THEN 'Cancelled'
+            ELSE ['Pending', 'Confirmed', 'Handed to delivery partner', 'Shipped', 'Delivered'][x.r + 1] END
+           AS derived_status,
+       (CASE WHEN x.order_id IS NULL THEN p.order_status WHEN x.r IS NULL THEN 'Cancelled'
+            ELSE ['Pending', 'Confirmed', 'Handed to delivery partner', 'Shipped', 'Delivered'][x.r + 1] END)
+           IS DISTINCT FROM p.order_status AS changed
+FROM purchases p LEFT JOIN ranked x ON x.order_id = p.order_id
+"""
+
+RETURNABLE_LINES_SQL = """
+SELECT p.customer_id, d.order_id, d.variant_id, l.title || ' (' || v.color || ' / ' || v.size || ')' AS label
+FROM (SELECT DISTINCT order_id, variant_id FROM purchase_lines) d
+JOIN purchases p ON p.order_id = d.order_id JOIN variants v ON v.variant_id = d.variant_id
+JOIN listings l ON l.product_id = v.product_id
+"""

@@ -41,3 +41,29 @@ def sale_countdowns(spark: SparkSession, tables, as_of="2026-04-22 10:30:00") ->
                     F.floor((F.col("seconds_left") % 86400) / 3600).cast("int").alias("hours"),
                     F.floor((F.col("seconds_left") % 3600) / 60).cast("int").alias("minutes"),
                     "shown_discount"))
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+EFFECTIVE_PRICES_SQL = """
+SELECT product_id, price, COALESCE(discount_price, price) AS list_price,
+       CASE WHEN discount_price IS NOT NULL AND (discount_deadline IS NULL
+                 OR discount_deadline > TIMESTAMP '2026-04-22 10:30:00') THEN discount_price ELSE price END
+           AS effective_price,
+       COALESCE(discount_price IS NOT NULL AND (discount_deadline IS NULL
+                 OR discount_deadline > TIMESTAMP '2026-04-22 10:30:00'), false) AS discount_active
+FROM listings
+"""
+
+SALE_COUNTDOWNS_SQL = """
+WITH s AS (
+    SELECT product_id, discount_deadline,
+           CASE WHEN discount_deadline > TIMESTAMP '2026-04-22 10:30:00'
+                THEN ((epoch_us(discount_deadline) - epoch_us(TIMESTAMP '2026-04-22 10:30:00')) // 1000000)::BIGINT
+           END AS seconds_left,
+           CASE WHEN discount_deadline > TIMESTAMP '2026-04-22 10:30:00' THEN discount_price END AS shown_discount
+    FROM listings WHERE discount_deadline IS NOT NULL)
+SELECT product_id, discount_deadline, seconds_left, (seconds_left // 86400)::BIGINT AS days,
+       ((seconds_left % 86400) // 3600)::INTEGER AS hours, ((seconds_left % 3600) // 60)::INTEGER AS minutes,
+       shown_discount
+FROM s
+"""

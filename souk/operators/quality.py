@@ -209,3 +209,14 @@ def write_quality_report(spark: SparkSession, tables, folder: str) -> DataFrame:
     store = as_store(spark, tables)
     violation_details(store).write.mode("errorifexists").parquet(folder)
     return quality_summary(spark, store)
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+def _key_sql(table, cols, folded):
+    value = " || ',' || ".join(f"rtrim(lower({c}), ' ')" if folded else f"CAST({c} AS VARCHAR)" for c in cols)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return (f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS key_name, {value} AS key_value, "
+            f"COUNT(*)::BIGINT AS occurrences FROM {table} WHERE {present} GROUP BY {value} HAVING COUNT(*) > 1")
+
+
+KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_key_sql(t, c, f) for t, c, f in KEYS)

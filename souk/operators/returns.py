@@ -77,3 +77,38 @@ def expire_claims(spark: SparkSession, tables, as_of="2026-04-22 10:30:00") -> D
 def expired_claims_table(store, as_of) -> DataFrame:
     """The claims table after expiry, for writing as the next snapshot."""
     return claim_expiry(store, as_of).withColumn("status", F.col("new_status")).select(*store.claims.columns)
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+CUSTOMER_RETURNS_SQL = """
+SELECT c.customer_id, c.return_id, c.order_id, c.variant_id, l.title AS product_title, c.title, c.demand, c.status,
+       c.date, row_number() OVER (PARTITION BY c.customer_id ORDER BY c.date DESC NULLS LAST, c.return_id DESC)::BIGINT
+           AS position
+FROM claims c JOIN variants v ON v.variant_id = c.variant_id JOIN listings l ON l.product_id = v.product_id
+"""
+
+RETURNS_QUEUE_SQL = """
+SELECT c.return_id, a.name AS customer_name, l.title AS product_title, c.title, c.demand, c.status,
+       CASE WHEN c.status = 'Pending' THEN 'Pending Review' WHEN c.status = 'Complete' THEN 'Closed' ELSE c.status END
+           AS status_label,
+       row_number() OVER (ORDER BY c.return_id DESC)::BIGINT AS position, COUNT(*) OVER ()::BIGINT AS total_count
+FROM claims c JOIN variants v ON v.variant_id = c.variant_id JOIN listings l ON l.product_id = v.product_id
+JOIN accounts a ON a.user_id = c.customer_id
+"""
+
+EXPIRE_CLAIMS_SQL = """
+WITH j AS (
+    SELECT c.return_id, c.status, c.demand, c.date, p.order_id AS found_order, p.delivered_at, l.warranty_period
+    FROM claims c LEFT JOIN purchases p ON p.order_id = c.order_id
+    LEFT JOIN variants v ON v.variant_id = c.variant_id LEFT JOIN listings l ON l.product_id = v.product_id),
+r AS (
+    SELECT return_id, status,
+           CASE WHEN demand = 'Warranty' AND found_order IS NOT NULL AND delivered_at IS NOT NULL
+                     AND warranty_period IS NOT NULL AND date IS NOT NULL
+                     AND date + to_months(warranty_period) < TIMESTAMP '2026-04-22 10:30:00' THEN 'warranty'
+                WHEN demand IN ('Return', 'Refund') AND found_order IS NOT NULL AND delivered_at IS NOT NULL
+                     AND date_diff('day', delivered_at::DATE, DATE '2026-04-22') > 7 THEN 'late' END AS rule
+    FROM j)
+SELECT return_id, status AS old_status, CASE WHEN rule IS NOT NULL THEN 'Rejected' ELSE status END AS new_status, rule
+FROM r
+"""

@@ -51,3 +51,16 @@ def review_feed(spark: SparkSession, tables, product_id=None, rating=None, sort_
     return global_position(rows, order).select(
         "review_id", "product_id", "product_title", "reviewer_name", "rating", "description", "image", "date",
         "position")
+
+
+# Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+PRODUCT_REVIEWS_SQL = """
+SELECT r.review_id, r.product_id, r.customer_id, a.name AS reviewer_name, r.rating, r.description, r.date
+FROM reviews r JOIN accounts a ON a.user_id = r.customer_id
+"""
+
+REVIEW_FEED_RATING_HIGH_SQL = """
+SELECT r.review_id, r.product_id, l.title AS product_title, a.name AS reviewer_name, r.rating, r.description, r.image,
+       r.date, row_number() OVER (ORDER BY r.rating DESC NULLS LAST, r.review_id)::BIGINT AS position
+FROM reviews r JOIN listings l ON l.product_id = r.product_id JOIN accounts a ON a.user_id = r.customer_id
+"""
