@@ -1,7 +1,7 @@
 """Positions over a whole table without a single-partition window.
 
 A global ``row_number()`` runs in one task. Instead the rows are range-partitioned on the sort keys and
-materialized, each partition is numbered locally, and a small table of per-partition counts (one row per
+written once to the shared checkpoint folder, each partition is numbered locally, and a small table of per-partition counts (one row per
 partition, so its size is bounded by the partition count) supplies each partition's offset.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.session import checkpoint_root
+from souk.session import checkpoint_root, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -26,7 +26,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Materialize so that the counts and the numbering see the same partitioning, whatever is recomputed.
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ordered = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = (ordered.groupBy(F.shiftright("_mid", 33).alias("_part"))
               .agg(F.count(F.lit(1)).alias("_n")))
     offsets = counts.select(

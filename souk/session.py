@@ -56,3 +56,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` once; the copy lives on shared
+    storage, so a lost executor costs no recomputation of earlier steps.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
