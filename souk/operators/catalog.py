@@ -26,21 +26,28 @@ def vendors_of(accounts: DataFrame) -> DataFrame:
             .select(F.col("user_id").alias("vendor_id"), F.col("name").alias("vendor_name")))
 
 
-def ratings(store) -> DataFrame:
+def ratings(store, products: DataFrame | None = None) -> DataFrame:
     """(product_id, avg_rating, review_count) for reviewed products only.
 
     The mean is taken as a decimal and rounded half-up to four places before becoming a double, so it
-    does not depend on floating-point summation order.
+    does not depend on floating-point summation order. With ``products``, only their reviews are read
+    into the aggregate.
     """
-    return (store.reviews.groupBy("product_id")
+    reviews = store.reviews
+    if products is not None:
+        reviews = reviews.join(products.select("product_id"), "product_id", "left_semi")
+    return (reviews.groupBy("product_id")
             .agg(F.avg(F.col("rating").cast("decimal(10,0)")).alias("_avg"),
                  F.count(F.lit(1)).alias("review_count"))
             .select("product_id", F.round("_avg", 4).cast("double").alias("avg_rating"), "review_count"))
 
 
-def with_ratings(products: DataFrame, store) -> DataFrame:
-    """Left join ratings onto products; unreviewed products get 0 and 0."""
-    return (products.join(ratings(store), "product_id", "left")
+def with_ratings(products: DataFrame, store, narrow: bool = False) -> DataFrame:
+    """Left join ratings onto products; unreviewed products get 0 and 0.
+
+    ``narrow`` restricts the rating aggregate to ``products`` first (worth it when a filter selected few).
+    """
+    return (products.join(ratings(store, products if narrow else None), "product_id", "left")
             .withColumn("avg_rating", F.coalesce("avg_rating", F.lit(0.0)))
             .withColumn("review_count", F.coalesce("review_count", F.lit(0)).cast("bigint")))
 
@@ -105,7 +112,8 @@ def _search_parts(store, search, category, color, size, availability):
         products = products.where(F.lower("category") == F.lower(F.lit(category)))
     cond, active = _variant_filter(color, size, availability)
     passing = store.variants.where(cond).select("product_id", *VARIANT_FIELDS)
-    return with_ratings(products, store), passing, active
+    filtered = not (no_filter(search) and no_filter(category))
+    return with_ratings(products, store, narrow=filtered), passing, active
 
 
 def catalog_search(spark: SparkSession, tables, search=None, category=None, color=None, size=None,

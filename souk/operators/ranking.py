@@ -43,7 +43,24 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     return out.drop("_total")
 
 
-def keyed_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based rank of each row within its key, in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+def keyed_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based rank of each row within its key, in ``order`` (which must break ties).
+
+    Rows are range-partitioned on (keys, order), so a key with very many rows spans several partitions
+    instead of one window task. Each (partition, key) run is contiguous; its offset comes from a window
+    over the runs of the key, which number at most the partitions the key spans.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ordered = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                          .withColumn("_mid", F.monotonically_increasing_id()), "keyed-positions")
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_kid", F.struct(*keys))
+    runs = ordered.groupBy("_part", "_kid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("_kid").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("_part").alias("_rp"), F.col("_kid").alias("_rk"), "_first",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = ordered.join(runs, (ordered["_part"] == runs["_rp"]) & ordered["_kid"].eqNullSafe(runs["_rk"]))
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
+            .drop("_mid", "_part", "_kid", "_rp", "_rk", "_first", "_offset"))

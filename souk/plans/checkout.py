@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.pricing import effective_price
@@ -52,8 +52,9 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
     """
     judged = judged_checkouts(store)
     eligible = judged.where(F.col("reason").isNull())
-    first = Window.partitionBy("customer_id").orderBy("seq")
-    eligible = eligible.withColumn("_nth", F.row_number().over(first))
+    firsts = eligible.groupBy("customer_id").agg(F.min("seq").alias("_first_seq"))
+    eligible = eligible.join(firsts, "customer_id").withColumn(
+        "_nth", F.when(F.col("seq") == F.col("_first_seq"), F.lit(1)).otherwise(F.lit(2)))
     entering = eligible.where(F.col("_nth") == 1).select("seq", "customer_id", "posted_at")
     priced = variant_products(store).select("variant_id", "price", "discount_price", "discount_deadline")
     lines = (cart_lines(store).join(priced, "variant_id")
