@@ -67,3 +67,14 @@ def materialize(df, purpose: str):
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: it grows with the number of keys and must not live on the heap.
+
+    Set before every start, so a restart from a checkpoint always finds the same state store provider.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)

@@ -29,12 +29,15 @@ STRICT = {("Pending", "Confirmed"), ("Confirmed", "Shipped")}
 
 def fold_line(key, batches, state):
     """Apply one line's posts of a micro-batch in seq order under the strict move rules."""
-    events = pd.concat([b for b in batches]).sort_values("seq", kind="stable")
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames)
+    if not events["seq"].is_monotonic_increasing:
+        events = events.sort_values("seq", kind="stable")
     if state.exists:
         status, moves, last = state.get
     else:
         status, moves, last = events.iloc[0]["current"], 0, -(1 << 62)
-    for seq, target in zip(events["seq"], events["status"]):
+    for seq, target in zip(events["seq"].tolist(), events["status"].tolist()):
         if seq <= last:
             continue
         last = int(seq)
