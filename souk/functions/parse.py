@@ -48,3 +48,9 @@ def parse_minute_time(c: Column) -> Column:
 def ts_literal(value) -> Column:
     """A zone-free timestamp literal from a string or datetime."""
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def parse_integer_sql(expr: str, dtype: str = "BIGINT") -> str:
+    """The same parsing rule as ``parse_integer``, as DuckDB SQL, for the reference statements."""
+    stripped = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({stripped}, '-?[0-9]+') THEN TRY_CAST({stripped} AS {dtype}) END)"

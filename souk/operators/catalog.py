@@ -382,3 +382,9 @@ FROM listings l JOIN accounts a ON a.user_id = l.vendor_id AND list_contains(a.r
 VENDOR_PRODUCTS_SQL = """
 SELECT product_id, vendor_id, title, category, price, discount_price, warranty_period FROM listings
 """
+
+PRODUCT_GALLERIES_SQL = """
+WITH g AS (SELECT product_id, list_filter(COALESCE(image_urls, []), lambda u: regexp_matches(u, '\\S')) AS urls
+           FROM listings)
+SELECT product_id, urls, urls[1] AS main_image, len(urls)::INTEGER AS image_count FROM g
+"""
