@@ -209,3 +209,18 @@ FROM (SELECT DISTINCT order_id, variant_id FROM purchase_lines) d
 JOIN purchases p ON p.order_id = d.order_id JOIN variants v ON v.variant_id = d.variant_id
 JOIN listings l ON l.product_id = v.product_id
 """
+
+
+def vendor_orders_with_lines(spark: SparkSession, tables, vendor_id=None, as_of="2026-04-22 10:30:00") -> DataFrame:
+    """Vendor view of order history: per (vendor, order), the vendor's list-price share of the order,
+    the order's date and status, and only that vendor's lines nested in variant_id order."""
+    store = as_store(spark, tables)
+    lines = priced_order_lines(store, as_of)
+    if vendor_id is not None:
+        lines = lines.where(F.col("vendor_id") == F.lit(vendor_id))
+    line = F.struct("variant_id", "title", "quantity", "item_status", "price_paid", "effective_price")
+    nested = (lines.groupBy("vendor_id", "order_id")
+              .agg(F.sum(F.col("quantity") * F.col("list_price")).cast("decimal(20,2)").alias("vendor_total"),
+                   F.array_sort(F.collect_list(line)).alias("lines")))
+    return (nested.join(store.purchases.select("order_id", "customer_id", "ordered_at", "order_status"), "order_id")
+            .select("vendor_id", "order_id", "customer_id", "ordered_at", "order_status", "vendor_total", "lines"))

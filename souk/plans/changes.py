@@ -64,3 +64,22 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
         cond = F.coalesce(cond, F.lit(False))
         out = F.when(cond, F.lit(reason)) if out is None else out.when(cond, F.lit(reason))
     return out
+
+
+def delete_rows(table: DataFrame, requests: DataFrame, key: str, owner: str | None = None) -> Changes:
+    """Delete rows of ``table`` named by ``requests`` (seq, key[, actor_id]).
+
+    With ``owner``, a request removes a row only when its ``actor_id`` is the row's ``owner`` column
+    (addresses by their user); otherwise it removes by key alone (reviews, messages). Unmatched requests
+    are rejected.
+    """
+    rows = table.select(F.col(key).alias("_key"), *([F.col(owner).alias("_owner")] if owner else []))
+    cond = F.col(key) == F.col("_key")
+    if owner:
+        cond = cond & (F.col("actor_id") == F.col("_owner"))
+    matched = requests.join(rows.dropDuplicates(["_key"]), cond, "left")
+    hits = matched.where(F.col("_key").isNotNull()).select(F.col("_key").alias(key)).distinct()
+    rejected = matched.where(F.col("_key").isNull()).select("seq", F.lit("not_found").alias("reason"))
+    kept = table.join(hits, key, "left_anti")
+    counts = hits.agg(F.count(F.lit(1)).cast("bigint").alias("rows_removed"))
+    return Changes(counts, {"table": kept}, rejected)
