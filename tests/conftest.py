@@ -36,7 +36,7 @@ def sf0001(data_root) -> str:
 
 
 def form_post(seq, actor, action, at=None, **fields):
-    """A form-log row with the given raw fields; other fields are NULL."""
+    """A made-up form-log row for tests, with the given raw fields; other fields are NULL."""
     form = {f.name: None for f in FORM_POSTS["form"].dataType.fields}
     form.update(fields)
     return (seq, at or dt.datetime(2026, 4, 23, 9, 0) + dt.timedelta(minutes=seq), actor, action, form)

@@ -17,6 +17,7 @@ NOW = dt.datetime(2026, 4, 22, 10, 30)
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    # Made-up shop rows for the test.
     f = spark.createDataFrame
     accounts = f([(1, "Vendor Bee", "b@x", "b", ["vendor"]), (2, "Shopper", "s@x", "s", ["customer"])], S.ACCOUNTS)
     listings = f([
