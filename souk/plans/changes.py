@@ -12,6 +12,27 @@ from souk.functions.roles import has_role, resolved_role
 from souk.operators.ranking import global_position
 
 
+class LazyTables(dict):
+    """Tables given as DataFrames or as functions building them; a function runs on first access.
+
+    New ids need a few small jobs to number rows, so a caller that reads only a job's result does not
+    pay for tables it never looks at.
+    """
+
+    def __getitem__(self, name):
+        value = super().__getitem__(name)
+        if callable(value):
+            value = value()
+            super().__setitem__(name, value)
+        return value
+
+    def items(self):
+        return [(name, self[name]) for name in self.keys()]
+
+    def values(self):
+        return [self[name] for name in self.keys()]
+
+
 @dataclass
 class Changes:
     """Outcome of a change job.
@@ -21,17 +42,21 @@ class Changes:
     """
 
     result: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
     rejected: DataFrame | None = None
-    extra: dict[str, DataFrame] = field(default_factory=dict)
+    extra: dict = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.tables = LazyTables(self.tables)
+        self.extra = LazyTables(self.extra)
 
     def write(self, folder: str) -> None:
         """Write every output to ``folder/<name>``; ``folder`` must be new, so nothing being read is
         overwritten. All tables are computed from one materialized decision."""
         if os.path.exists(folder):
             raise FileExistsError(f"{folder} exists; changes are written to a fresh folder")
-        outputs = dict(self.tables)
-        outputs.update(self.extra)
+        outputs = dict(self.tables.items())
+        outputs.update(self.extra.items())
         if self.rejected is not None:
             outputs["rejected"] = self.rejected
         outputs["result"] = self.result
@@ -83,3 +108,14 @@ def delete_rows(table: DataFrame, requests: DataFrame, key: str, owner: str | No
     kept = table.join(hits, key, "left_anti")
     counts = hits.agg(F.count(F.lit(1)).cast("bigint").alias("rows_removed"))
     return Changes(counts, {"table": kept}, rejected)
+
+
+def once(build):
+    """A zero-argument function that builds its DataFrame on the first call and returns it after."""
+    made = []
+
+    def get():
+        if not made:
+            made.append(build())
+        return made[0]
+    return get

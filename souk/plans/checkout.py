@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from souk.functions.pricing import effective_price
 from souk.operators.carts import judged_checkouts
 from souk.operators.lines import cart_lines, variant_products
-from souk.plans.changes import Changes, assign_ids, max_id
+from souk.plans.changes import Changes, assign_ids, max_id, once
 from souk.plans.ordering import allocate_in_order
 from souk.sources.store import as_store
 
@@ -86,18 +86,25 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
                    "seq", "customer_id", "reason", F.lit(None).cast("decimal(20,2)").alias("order_total"))))
     result = decided.select("seq", "customer_id", F.col("reason").isNull().alias("accepted"), "reason", "order_total")
 
-    placed = assign_ids(orders.where("accepted"), [F.col("seq")], "order_id", max_id(store.purchases, "order_id"))
-    purchases = store.purchases.unionByName(placed.select(
-        "order_id", "customer_id", F.lit("Pending").alias("order_status"),
-        F.col("order_total").cast("decimal(10,2)").alias("total_price"), F.col("posted_at").alias("ordered_at"),
-        F.lit(None).cast("timestamp_ntz").alias("delivered_at")))
-    new_lines = (lines.where("accepted").join(placed.select("seq", "order_id"), "seq")
-                 .select("order_id", "variant_id", F.col("qty").cast("int").alias("quantity"), "price_paid",
-                         F.lit("Pending").alias("item_status")))
+    placed = once(lambda: assign_ids(orders.where("accepted"), [F.col("seq")], "order_id",
+                                     max_id(store.purchases, "order_id")))
+
+    def purchases():
+        return store.purchases.unionByName(placed().select(
+            "order_id", "customer_id", F.lit("Pending").alias("order_status"),
+            F.col("order_total").cast("decimal(10,2)").alias("total_price"), F.col("posted_at").alias("ordered_at"),
+            F.lit(None).cast("timestamp_ntz").alias("delivered_at")))
+
+    def purchase_lines():
+        new_lines = (lines.where("accepted").join(placed().select("seq", "order_id"), "seq")
+                     .select("order_id", "variant_id", F.col("qty").cast("int").alias("quantity"), "price_paid",
+                             F.lit("Pending").alias("item_status")))
+        return store.purchase_lines.unionByName(new_lines)
+
     emptied = orders.where("accepted").select("customer_id")
     tables = {
         "purchases": purchases,
-        "purchase_lines": store.purchase_lines.unionByName(new_lines),
+        "purchase_lines": purchase_lines,
         "variants": _remaining(store, lines.select(F.col("variant_id").alias("resource"), "qty", "accepted")),
         "cart_lines": store.cart_lines.join(emptied, "customer_id", "left_anti"),
     }

@@ -83,3 +83,12 @@ def test_address_changes_equal_serial_run(store):
     expected = serial.address_book(rows(store, "addresses"), rows(store, "form_posts"))
     got = {tuple(r) for r in account_changes.address_changes(store).result.collect()}
     assert got == expected
+
+
+def test_changes_write_every_output(spark, data_root, tmp_path):
+    store = Store.at(spark, f"{data_root}/sf0.001")
+    changes = checkout.checkout_changes(store)
+    changes.write(str(tmp_path / "next"))
+    written = sorted(p.name for p in (tmp_path / "next").iterdir())
+    assert written == ["cart_lines", "purchase_lines", "purchases", "rejected", "result", "variants"]
+    assert spark.read.parquet(str(tmp_path / "next" / "purchases")).count() >= store.purchases.count()
