@@ -21,10 +21,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
 
     With ``total_name``, also add the number of rows, taken from the same per-partition counts.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    # Without an explicit count, adaptive execution may merge small adjacent ranges; order is preserved.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     # Materialize so that the counts and the numbering see the same partitioning, whatever is recomputed.
     ordered = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = (ordered.groupBy(F.shiftright("_mid", 33).alias("_part"))
@@ -51,10 +51,9 @@ def keyed_position(df: DataFrame, keys: list[str], order: list[Column], name: st
     instead of one window task. Each (partition, key) run is contiguous; its offset comes from a window
     over the runs of the key, which number at most the partitions the key spans.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ordered = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ordered = materialize(ranged.sortWithinPartitions(*sort)
                           .withColumn("_mid", F.monotonically_increasing_id()), "keyed-positions")
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_kid", F.struct(*keys))
     runs = ordered.groupBy("_part", "_kid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
