@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.pricing import effective_price
-from souk.operators.carts import judged_checkouts
+from souk.operators.carts import checked_checkouts
 from souk.operators.lines import cart_lines, variant_products
 from souk.plans.changes import Changes, assign_ids, max_id, once
 from souk.plans.ordering import allocate_in_order
@@ -26,11 +26,11 @@ def stock_allocation(store) -> Changes:
     """Each customer's cart as one request, in customer_id order, against the snapshot stock."""
     lines = (cart_lines(store).join(store.variants.select("variant_id"), "variant_id", "left_semi")
              .groupBy("customer_id", "variant_id").agg(F.sum("quantity").cast("bigint").alias("qty")))
-    verdict = allocate_in_order(
+    decision = allocate_in_order(
         lines.select(F.col("customer_id").alias("request"), F.col("customer_id").alias("ord"),
                      F.col("variant_id").alias("resource"), "qty"),
         store.variants.select(F.col("variant_id").alias("resource"), F.col("stock").alias("cap")))
-    decided = lines.join(verdict.withColumnRenamed("request", "customer_id"), "customer_id")
+    decided = lines.join(decision.withColumnRenamed("request", "customer_id"), "customer_id")
     result = decided.groupBy("customer_id").agg(F.first("accepted").alias("accepted"),
                                                 F.sum("qty").cast("bigint").alias("units"))
     variants = _remaining(store, decided.select(F.col("variant_id").alias("resource"), "qty", "accepted"))
@@ -50,8 +50,8 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
     cart if that order was accepted, and fails for stock again if it was not (stock only falls). Orders
     are Pending, priced at the effective price when posted, with tax rounded half-up to cents.
     """
-    judged = judged_checkouts(store)
-    eligible = judged.where(F.col("reason").isNull())
+    checked = checked_checkouts(store)
+    eligible = checked.where(F.col("reason").isNull())
     firsts = eligible.groupBy("customer_id").agg(F.min("seq").alias("_first_seq"))
     eligible = eligible.join(firsts, "customer_id").withColumn(
         "_nth", F.when(F.col("seq") == F.col("_first_seq"), F.lit(1)).otherwise(F.lit(2)))
@@ -64,11 +64,11 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
                   F.first("discount_deadline").alias("discount_deadline"))
              .join(entering, "customer_id")
              .withColumn("price_paid", effective_price(F.col("posted_at"))))
-    verdict = allocate_in_order(
+    decision = allocate_in_order(
         lines.select(F.col("seq").alias("request"), F.col("seq").alias("ord"), F.col("variant_id").alias("resource"),
                      "qty"),
         store.variants.select(F.col("variant_id").alias("resource"), F.col("stock").alias("cap")))
-    lines = lines.join(verdict.withColumnRenamed("request", "seq"), "seq")
+    lines = lines.join(decision.withColumnRenamed("request", "seq"), "seq")
     rate = F.lit("1").cast("decimal(5,4)") + F.lit(str(tax_rate)).cast("decimal(5,4)")
     orders = (lines.groupBy("seq", "customer_id", "posted_at")
               .agg(F.first("accepted").alias("accepted"),
@@ -82,7 +82,7 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
     decided = (orders.select("seq", "customer_id", F.when(~F.col("accepted"), F.lit("out_of_stock")).alias("reason"),
                              F.when(F.col("accepted"), F.col("order_total")).alias("order_total"))
                .unionByName(later.withColumn("order_total", F.lit(None).cast("decimal(20,2)")))
-               .unionByName(judged.where(F.col("reason").isNotNull()).select(
+               .unionByName(checked.where(F.col("reason").isNotNull()).select(
                    "seq", "customer_id", "reason", F.lit(None).cast("decimal(20,2)").alias("order_total"))))
     result = decided.select("seq", "customer_id", F.col("reason").isNull().alias("accepted"), "reason", "order_total")
 
