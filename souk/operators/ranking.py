@@ -1,8 +1,10 @@
 """Positions over a whole table without a single-partition window.
 
 A global ``row_number()`` runs in one task. Instead the rows are range-partitioned on the sort keys and
-written once to the shared checkpoint folder, each partition is numbered locally, and a small table of per-partition counts (one row per
-partition, so its size is bounded by the partition count) supplies each partition's offset.
+written once to the shared checkpoint folder, each partition is numbered locally, and a small table of
+per-partition counts (one row per partition, so its size is bounded by the partition count) supplies
+each partition's offset. Ranks within a key work the same way on (key, order), so a key with very many
+rows is numbered by several tasks.
 """
 
 from __future__ import annotations
