@@ -113,3 +113,17 @@ def test_facets_fold_case_but_keep_spaces(spark, shop):
 def test_product_index_positions(spark, shop):
     got = [r.product_id for r in catalog.product_index(spark, shop).orderBy("position").collect()]
     assert got == [14, 12, 11, 13, 10]
+
+
+def test_countdown_ignores_session_time_zone(spark):
+    # Made-up listing whose deadline lies across a daylight-saving change in New York.
+    listings = spark.createDataFrame([(1, 1, "T", "d", "c", 12, D("5.00"), D("4.00"), dt.datetime(2026, 3, 9, 10, 30), [])],
+                                     S.LISTINGS)
+    store = Store.of(spark, listings=listings)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = pricing.sale_countdowns(spark, store, as_of="2026-03-07 10:30:00").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.seconds_left, row.days, row.hours, row.minutes) == (172800, 2, 0, 0)
