@@ -52,20 +52,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root, for one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _on_storage(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path`` (a plain path or any URI Spark can read), and the path on it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def delete_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have Spark's driver delete ``folder``, which this run made, when the application ends."""
+    files, path = _on_storage(spark, folder)
+    files.deleteOnExit(path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, on whatever storage it lies."""
+    files, found = _on_storage(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isFile()
+
+
+def folder_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder on any storage; none when there is no such folder."""
+    files, path = _on_storage(spark, folder)
+    return {status.getPath().getName() for status in files.listStatus(path)} if files.exists(path) else set()
 
 
 def materialize(df, purpose: str):
     """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes ``df`` once; the copy lives on shared
-    storage, so a lost executor costs no recomputation of earlier steps.
+    storage, so a lost executor costs no recomputation of earlier steps. The copy goes when the
+    application ends.
     """
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    delete_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.parquet(folder)
 
 
