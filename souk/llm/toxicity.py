@@ -8,7 +8,9 @@ from turning negative, which would be overfitting.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -25,10 +27,10 @@ def traits(text: str | None) -> set[str]:
     return words | {f"{word[:STEM]}*" for word in words if len(word) > STEM}
 
 
-def _matrix(traits_of: list[set[str]], places: dict[str, int]) -> np.ndarray:
-    rows = np.zeros((len(traits_of), len(places)), np.float32)
-    for row, found in zip(rows, traits_of):
-        row[[places[t] for t in found if t in places]] = 1
+def _matrix(texts: list[str], places: dict[str, int]) -> np.ndarray:
+    rows = np.zeros((len(texts), len(places)), np.float32)
+    for row, text in zip(rows, texts):
+        row[[places[t] for t in traits(text) if t in places]] = 1
     return rows
 
 
@@ -36,24 +38,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(toxic: list[str], unlabelled: list[str], prior: float, vocabulary: int = 2000, steps: int = 400,
-          rate: float = 0.05, decay: float = 1e-4) -> tuple[float, dict[str, float]]:
+def train(toxic: list[str], unlabelled: list[str], prior: float, vocabulary: int = 1000, steps: int = 250,
+          rate: float = 0.08, decay: float = 1e-4) -> tuple[float, dict[str, float]]:
     """A bias and a weight per trait, from toxic texts, unlabelled texts and the toxic share among the latter.
 
     Traits enter by how much more often toxic texts have them than unlabelled ones, beyond what chance
     gives. The weights minimise prior * toxic loss + max(0, unlabelled loss - prior * toxic texts' loss as
     clean) by gradient steps; while the bracket is negative, only its own part is undone.
     """
-    positive, mixed = [traits(t) for t in sorted(set(toxic))], [traits(t) for t in unlabelled]
-    seen = pd.Series([t for found in positive for t in found], dtype=object).value_counts()
-    common = pd.Series([t for found in mixed for t in found if t in seen.index], dtype=object).value_counts()
-    expected = (common.reindex(seen.index).fillna(0) + 0.5) * len(positive) / max(1, len(mixed))
-    surplus = seen * np.log((seen / expected).astype(float)) - (seen - expected)  # log odds against chance
-    surplus = surplus[(surplus > 12) & (seen > 2 * expected)]
-    chosen = surplus.sort_index().sort_values(ascending=False, kind="stable").index[:vocabulary]
-    places = {trait: i for i, trait in enumerate(chosen)}
-    p, u = _matrix(positive, places), _matrix(mixed, places)
-    weights, bias = np.zeros(len(places)), float(np.log(prior / (1 - prior)))
+    toxic = sorted(set(toxic))
+    seen = Counter(t for text in toxic for t in traits(text))
+    common = Counter(t for text in unlabelled for t in traits(text) if t in seen)
+    surplus = {}
+    for trait, count in seen.items():
+        expected = (common[trait] + 0.5) * len(toxic) / len(unlabelled)
+        if count > 2 * expected and (odds := count * math.log(count / expected) - (count - expected)) > 12:
+            surplus[trait] = odds  # log odds against chance
+    places = {trait: i for i, trait in enumerate(sorted(surplus, key=lambda t: (-surplus[t], t))[:vocabulary])}
+    p, u = _matrix(toxic, places), _matrix(unlabelled, places)
+    weights, bias = np.zeros(len(places), np.float32), math.log(prior / (1 - prior))
     speed, scale = np.zeros(len(places) + 1), np.zeros(len(places) + 1)
     for step in range(1, steps + 1):
         on_p, on_u = _sigmoid(p @ weights + bias), _sigmoid(u @ weights + bias)
@@ -64,7 +67,7 @@ def train(toxic: list[str], unlabelled: list[str], prior: float, vocabulary: int
         slope[:-1] += decay * weights
         speed, scale = 0.9 * speed + 0.1 * slope, 0.999 * scale + 0.001 * slope ** 2
         move = rate * (speed / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
+        weights, bias = (weights - move[:-1]).astype(np.float32), bias - move[-1]
     return float(bias), dict(zip(places, weights.tolist()))
 
 
@@ -73,7 +76,7 @@ def held_out(key: Column | str = "doc_id", folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 0, F.lit(True))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_unlabelled: int = 12000) -> tuple[float, dict[str, float]]:
+def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_unlabelled: int = 8000) -> tuple[float, dict[str, float]]:
     """Train on rows outside the held-out fold.
 
     At most about ``most_toxic`` toxic and ``most_unlabelled`` other texts are gathered, picked by a hash
