@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,27 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 15
 
 
+class Buckets(dict):
+    """The hashed trait number of a letter sequence, remembered as it is asked for."""
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        number = self[name] = zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS
+        return number
+
+
+BUCKET_OF = Buckets()
+
+
 def word_traits(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed trait numbers of a lower-case word: affixes, letter pairs and triples, and lexicon entry."""
+    """Trait numbers of a lower-case word: affixes, letter pairs and triples, and lexicon entry."""
     framed = f"<{word[:40]}>"
-    names = {framed[:3], framed[:4], framed[-3:], framed[-4:]}
-    names.update(framed[i:i + n] for n in (2, 3) for i in range(len(framed) - n + 1))
-    found = sorted(zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS for name in names)
-    return [*found, BUCKETS + lexicon[word]] if word in lexicon else found
+    names = [framed[:4], framed[-4:], *map("".join, zip(framed, framed[1:])), *map("".join, zip(framed, framed[1:], framed[2:]))]
+    found = [*map(BUCKET_OF.__getitem__, names)]
+    if word in lexicon:
+        found.append(BUCKETS + lexicon[word])
+    return found
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,11 +167,13 @@ def language_column(model: LanguageModel, at_once: int = 400_000):
             nonlocal table
             if len(known) + len(words) > 600_000:
                 known.clear()
-            for word in set(words).difference(known):
-                if len(known) == len(table):
+            if new := [*set(words).difference(known)]:
+                found = [word_traits(word, model.lexicon) for word in new]
+                firsts = np.cumsum([0, *map(len, found[:-1])])
+                while len(known) + len(new) > len(table):
                     table = np.concatenate([table, np.zeros_like(table)])
-                table[len(known)] = model.weights[word_traits(word, model.lexicon)].sum(axis=0)
-                known[word] = len(known)
+                table[len(known):len(known) + len(new)] = np.add.reduceat(model.weights[[*chain(*found)]], firsts, axis=0)
+                known.update(zip(new, range(len(known), len(known) + len(new))))
             return table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
 
         def decided(waiting):

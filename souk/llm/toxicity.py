@@ -67,8 +67,8 @@ def train(toxic: list[str], unlabelled: list[str], prior: float, vocabulary: int
         slope[:-1] += decay * weights
         speed, scale = 0.9 * speed + 0.1 * slope, 0.999 * scale + 0.001 * slope ** 2
         move = rate * (speed / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = (weights - move[:-1]).astype(np.float32), bias - move[-1]
-    return float(bias), dict(zip(places, weights.tolist()))
+        weights, bias = (weights - move[:-1]).astype(np.float32), float(bias - move[-1])
+    return bias, dict(zip(places, weights.tolist()))
 
 
 def held_out(key: Column | str = "doc_id", folds: int = 5) -> Column:

@@ -16,6 +16,7 @@ import re
 import struct
 import zlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,10 +38,11 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
-        rest = np.asarray(ids, np.uint32)
-        planes = []
-        for shift in reversed(range(max(1, int(rest.max(initial=0)).bit_length()))):
-            bits = (rest >> np.uint32(shift)) & np.uint32(1) != 0
+        rest, planes = np.asarray(ids, np.uint32), []
+        depth = max(1, int(rest.max(initial=0)).bit_length())
+        rest = rest.astype(np.uint16 if depth <= 16 else np.uint32)
+        for shift in reversed(range(depth)):
+            bits = rest & rest.dtype.type(1 << shift) != 0
             packed = np.packbits(bits, bitorder="little")
             counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8)))).reshape(-1, BLOCK // 8)
             ones = np.concatenate([[0], np.cumsum(counts.sum(axis=1, dtype=np.uint32), dtype=np.uint32)]).astype(np.uint32)
@@ -120,14 +122,20 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, by undoing the partitions from the last plane up."""
-        rest = np.zeros(self.size, np.uint32)
+        rest = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for depth, (packed, _) in enumerate(reversed(self.planes)):
             bits = np.unpackbits(packed, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(rest)
             zeros = self.size - int(np.count_nonzero(bits))
-            above[~bits], above[bits] = rest[:zeros], rest[zeros:] | np.uint32(1 << depth)
+            above[~bits], above[bits] = rest[:zeros], rest[zeros:] | rest.dtype.type(1 << depth)
             rest = above
-        return rest
+        return rest.astype(np.uint32)
+
+
+# Byte-level tokenizers write each byte as a visible character: itself, or the next free one from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
 
 
 class Encoder:
@@ -135,20 +143,32 @@ class Encoder:
 
     Such a tokenizer never joins a space to what precedes it, so a text's ids are those of its words, each
     with the space before it. Only a space followed by more white space, or by the end, belongs to a longer
-    piece; a text with one is encoded in one go.
+    piece; a text with one is encoded in one go. Letters and the marks after them are never joined either,
+    so a word's marks are looked up apart and its letters go straight to the tokenizer's merges.
     """
 
     OPEN_SPACE = re.compile(r" (?:\s|\Z)")
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.remembered, self.known = Tokenizer.from_file(path), remembered, {}
+        self.tokenizer, self.remembered, self.known, self.marks = Tokenizer.from_file(path), remembered, {}, {"": b""}
+        self.merges = self.tokenizer.model.tokenize
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            return self._encode(f" {word}")
+        marks = word[len(letters):]
+        if marks not in self.marks:
+            self.marks[marks] = self._encode(marks)
+        spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.merges(spelled)]).tobytes() + self.marks[marks]
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as unsigned 32-bit integers; none for a null or empty text."""
         if not text:
@@ -156,14 +176,19 @@ class Encoder:
         if self.OPEN_SPACE.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, list(set(words))
-        found = self.tokenizer.encode_batch([f" {word}" for word in new], add_special_tokens=False)
-        self.known.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
+        if len(self.known) > self.remembered:
+            self.known, self.marks = {}, {"": b""}
+        for word in set(words).difference(self.known):
+            self.known[word] = self._word(word)
         return self._encode(first) + b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, which serves one task after another."""
+    return Encoder(path)
+
+
 SHARD = "part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
 
 
@@ -175,7 +200,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     A null text counts as empty, null ids come first, and rows of equal id are ordered by their text.
     """
     def encode(batches):
-        part, before, encode_text = TaskContext.get().partitionId(), 0, Encoder(tokenizer)
+        part, before, encode_text = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         end, names, pieces, lengths = array("I", [end_id]).tobytes(), [], [], []
 
         def shard():
