@@ -12,7 +12,6 @@ document ids and the number of tokens of each document. A lost task rewrites its
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from array import array
@@ -147,8 +146,6 @@ class Encoder:
     so a word's marks are looked up apart and its letters go straight to the tokenizer's merges.
     """
 
-    OPEN_SPACE = re.compile(r" (?:\s|\Z)")
-
     def __init__(self, path: str, remembered: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
@@ -166,19 +163,22 @@ class Encoder:
         marks = word[len(letters):]
         if marks not in self.marks:
             self.marks[marks] = self._encode(marks)
-        spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self.merges(spelled)]).tobytes() + self.marks[marks]
+        if letters not in self.known:
+            spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
+            self.known[letters] = array("I", [token.id for token in self.merges(spelled)]).tobytes()
+        return self.known[letters] + self.marks[marks]
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
-        if self.OPEN_SPACE.search(text):
-            return self._encode(text)
         first, *words = text.split(" ")
         if len(self.known) > self.remembered:
             self.known, self.marks = {}, {"": b""}
-        for word in set(words).difference(self.known):
+        new = set(words).difference(self.known)
+        if any(not word or word[0].isspace() for word in new):
+            return self._encode(text)
+        for word in new:
             self.known[word] = self._word(word)
         return self._encode(first) + b"".join(map(self.known.__getitem__, words))
 
