@@ -16,7 +16,7 @@ from souk.sources.schemas import FORM_POSTS
 def spark():
     session = build_session("local[*]", shuffle_partitions=8)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="souk-test-checkpoints-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="souk-test-checkpoints-"))
     yield session
 
 
