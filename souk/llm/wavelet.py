@@ -163,10 +163,10 @@ class Encoder:
         marks = word[len(letters):]
         if marks not in self.marks:
             self.marks[marks] = self._encode(marks)
-        if letters not in self.known:
-            spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
-            self.known[letters] = array("I", [token.id for token in self.merges(spelled)]).tobytes()
-        return self.known[letters] + self.marks[marks]
+        if letters in self.known:
+            return self.known[letters] + self.marks[marks]
+        spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.merges(spelled)]).tobytes() + self.marks[marks]
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as unsigned 32-bit integers; none for a null or empty text."""
