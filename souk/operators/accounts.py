@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.roles import resolved_role
+from souk.functions.components import connected_components
 from souk.functions.text import casefold_key
 from souk.sources.schemas import ROLES
+from souk.session import materialize
 from souk.sources.store import as_store
 
 
@@ -56,6 +58,28 @@ def match_accounts(spark: SparkSession, tables) -> DataFrame:
                     .alias("matched_on")))
 
 
+def account_clusters(spark: SparkSession, tables) -> DataFrame:
+    """Groups of own and imported accounts that share emails or usernames, directly or through others.
+
+    Every account with a value links to the smallest account with it, so the number of links grows with the
+    accounts and not with their pairs. cluster_id is the smallest user_id of a group.
+    """
+    store = as_store(spark, tables)
+    fields = ("user_id", "email", "username")
+    everyone = materialize(store.accounts.select(*fields).unionByName(store.imported_accounts.select(*fields)), "accounts")
+    links = None
+    for field in ("email", "username"):
+        keyed = everyone.select("user_id", casefold_key(F.col(field)).alias("_k")).where(F.col("_k").isNotNull())
+        first = keyed.groupBy("_k").agg(F.min("user_id").alias("b"))
+        found = keyed.join(first, "_k").select(F.col("user_id").alias("a"), "b")
+        links = found if links is None else links.unionByName(found)
+    groups = connected_components(links).toDF("user_id", "_low")
+    labelled = (everyone.select("user_id").distinct().join(groups, "user_id", "left")
+                .select("user_id", F.coalesce("_low", "user_id").alias("cluster_id")))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_size")
+
+
 def address_label(type_col="address_type") -> F.Column:
     """Checkout label '[type] receiver - line1, city', with Home for a missing type."""
     return F.concat(F.lit("["), F.coalesce(F.col(type_col), F.lit("Home")), F.lit("] "), F.col("receiver_name"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.functions.parse import ts_literal
 from souk.functions.pricing import effective_price, list_price
 from souk.operators.lines import order_lines, variant_products
+from souk.session import materialize
 from souk.sources.schemas import MILESTONES
 from souk.sources.store import as_store
 
@@ -92,21 +93,63 @@ def vendor_customers(spark: SparkSession, tables) -> DataFrame:
         "vendor_id", "customer_id", "customer_name")
 
 
-def approx_vendor_reach(spark: SparkSession, tables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per vendor with HyperLogLog++ sketches.
+def approx_vendor_reach(spark: SparkSession, tables, lg_config_k: int = 13) -> DataFrame:
+    """Estimated distinct customers per vendor with HyperLogLog sketches.
 
-    Each partition builds a fixed-size sketch per vendor and only sketches are shuffled, so the cost does
-    not grow with a vendor's number of distinct customers.
+    Each partition builds a sketch per vendor and only sketches are shuffled. A sketch holds a small vendor's
+    customers exactly and never exceeds 2^``lg_config_k`` registers (an error of about 1 %).
     """
     store = as_store(spark, tables)
     lines = store.purchase_lines.select("order_id", "variant_id").join(
         variant_products(store).select("variant_id", "vendor_id"), "variant_id")
     return (lines.join(store.purchases.select("order_id", "customer_id"), "order_id")
             .groupBy("vendor_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("bigint").alias("approx_customers"))
             .where(F.col("approx_customers") > 0))
 
 
+def sales_history(spark: SparkSession, tables) -> DataFrame:
+    """Orders, customers, units and revenue per month and vendor, at the prices customers paid.
+
+    Lines are first summed per vendor and order, so distinct orders are plain counts and only customers need a
+    second level. Orders without a date fall in the month NULL.
+    """
+    store = as_store(spark, tables)
+    owners = store.variants.select("variant_id", "product_id").join(
+        store.listings.select("product_id", "vendor_id"), "product_id")
+    per_order = (order_lines(store).join(owners, "variant_id").groupBy("order_id", "vendor_id")
+                 .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price_paid")).alias("revenue")))
+    dated = store.purchases.select("order_id", "customer_id",
+                                   F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+    per_customer = (per_order.join(dated, "order_id").groupBy("month", "vendor_id", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
+                         F.sum("revenue").alias("revenue")))
+    return (per_customer.groupBy("month", "vendor_id")
+            .agg(F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"), F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
+
+
+def bought_together(spark: SparkSession, tables) -> DataFrame:
+    """Pairs of products sharing an order, the orders that have both, and how much more often than chance.
+
+    lift = orders with both x all orders / (orders with one x orders with the other).
+    """
+    store = as_store(spark, tables)
+    baskets = (store.purchase_lines.select("order_id", "variant_id")
+               .join(store.variants.select("variant_id", "product_id"), "variant_id")
+               .join(store.listings.select("product_id"), "product_id").select("order_id", "product_id").distinct())
+    baskets = materialize(baskets, "baskets")
+    other = baskets.select("order_id", F.col("product_id").alias("other_product_id"))
+    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("other_product_id"))
+             .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders")))
+    alone = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("_one"))
+    everything = baskets.select("order_id").distinct().count()
+    return (pairs.join(alone, "product_id")
+            .join(alone.toDF("other_product_id", "_other"), "other_product_id")
+            .select("product_id", "other_product_id", "orders",
+                    (F.col("orders") * F.lit(float(everything)) / (F.col("_one") * F.col("_other"))).alias("lift")))
+
+
 def milestone_rank(status: F.Column) -> F.Column:
     """Rank of a line status among the milestones; Denied and unknown values rank 0 (as Pending)."""
     rank = F.array_position(F.array(*[F.lit(m) for m in MILESTONES]), status)
@@ -146,6 +189,24 @@ def returnable_lines(spark: SparkSession, tables) -> DataFrame:
 
 
 # Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
+SALES_HISTORY_SQL = """
+SELECT date_trunc('month', p.ordered_at)::DATE AS month, s.vendor_id, COUNT(DISTINCT p.order_id)::BIGINT AS orders,
+       COUNT(DISTINCT p.customer_id)::BIGINT AS customers, SUM(l.quantity)::BIGINT AS units,
+       SUM(l.quantity * l.price_paid)::DECIMAL(20,2) AS revenue
+FROM (SELECT DISTINCT ON (order_id, variant_id) * FROM purchase_lines) l JOIN purchases p ON p.order_id = l.order_id
+JOIN variants v ON v.variant_id = l.variant_id JOIN listings s ON s.product_id = v.product_id GROUP BY ALL
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT l.order_id, v.product_id FROM purchase_lines l JOIN variants v ON v.variant_id = l.variant_id
+           WHERE v.product_id IN (SELECT product_id FROM listings)),
+one AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY product_id),
+pairs AS (SELECT x.product_id, y.product_id AS other_product_id, COUNT(*)::BIGINT AS orders
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT p.*, p.orders * (SELECT COUNT(DISTINCT order_id) FROM b)::DOUBLE / (a.n * c.n) AS lift
+FROM pairs p JOIN one a ON a.product_id = p.product_id JOIN one c ON c.product_id = p.other_product_id
+"""
+
 _ORDER_LINES_SQL = """
     SELECT pl.order_id, pl.variant_id, pl.quantity, pl.item_status, pl.price_paid, v.product_id, l.vendor_id, l.title,
            v.size, v.color, l.price, l.discount_price, l.discount_deadline

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from souk.functions.roles import has_role
 from souk.functions.text import casefold_key
 from souk.sources.schemas import ADDRESS_TYPES, DEMANDS, ORDER_STATUSES, PRIMARY_KEYS
+from souk.session import fresh_folder
 from souk.sources.store import as_store
 
 # Character limits of the shop schema, per table and column.
@@ -191,10 +192,16 @@ def violation_details(store) -> DataFrame:
     return rows.unionByName(keys).unionByName(orphans)
 
 
-def quality_summary(spark: SparkSession, tables) -> DataFrame:
-    """Scorecard: violations per (table, check kind, rule) with the table's total row count."""
+def quality_summary(spark: SparkSession, tables, folder: str | None = None) -> DataFrame:
+    """Scorecard: violations per (table, check kind, rule) with the table's total row count.
+
+    The violating rows behind it are written to ``folder``, which must be new, or to a new folder under the
+    shared checkpoint folder.
+    """
     store = as_store(spark, tables)
-    counts = violation_details(store).groupBy("table_name", "check_kind", "rule").agg(
+    folder = folder or fresh_folder(spark, "violations")
+    violation_details(store).write.mode("errorifexists").parquet(folder)
+    counts = spark.read.parquet(folder).groupBy("table_name", "check_kind", "rule").agg(
         F.count(F.lit(1)).alias("violations"))
     totals = reduce(DataFrame.unionByName, [
         store[t].agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(t).alias("table_name"), "total_rows")
@@ -204,13 +211,6 @@ def quality_summary(spark: SparkSession, tables) -> DataFrame:
                                                     F.col("total_rows").cast("bigint"))
 
 
-def write_quality_report(spark: SparkSession, tables, folder: str) -> DataFrame:
-    """Write the detail rows to ``folder`` (which must not exist) and return the scorecard."""
-    store = as_store(spark, tables)
-    violation_details(store).write.mode("errorifexists").parquet(folder)
-    return quality_summary(spark, store)
-
-
 # Reference statements for DuckDB over the same tables, used by the tests to check the queries above.
 def _key_sql(table, cols, folded):
     value = " || ',' || ".join(f"rtrim(lower({c}), ' ')" if folded else f"CAST({c} AS VARCHAR)" for c in cols)

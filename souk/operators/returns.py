@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from souk.functions.parse import ts_literal
 from souk.operators.lines import variant_products
 from souk.operators.ranking import global_position, keyed_position
+from souk.plans.changes import Changes
+from souk.session import materialize
 from souk.sources.store import as_store
 
 
@@ -68,15 +70,17 @@ def claim_expiry(store, as_of) -> DataFrame:
             .withColumn("new_status", F.when(F.col("rule").isNotNull(), F.lit("Rejected")).otherwise(F.col("status"))))
 
 
-def expire_claims(spark: SparkSession, tables, as_of="2026-04-22 10:30:00") -> DataFrame:
-    """Nightly expiry: (return_id, old_status, new_status, rule) for every claim."""
-    store = as_store(spark, tables)
-    return claim_expiry(store, as_of).select("return_id", F.col("status").alias("old_status"), "new_status", "rule")
-
+def expire_claims(spark: SparkSession, tables, as_of="2026-04-22 10:30:00", folder: str | None = None) -> DataFrame:
+    """Nightly expiry: (return_id, old_status, new_status, rule) for every claim.
 
-def expired_claims_table(store, as_of) -> DataFrame:
-    """The claims table after expiry, for writing as the next snapshot."""
-    return claim_expiry(store, as_of).withColumn("status", F.col("new_status")).select(*store.claims.columns)
+    The result and the claims table after expiry are written to ``folder``, or to a new one under the shared
+    checkpoint folder.
+    """
+    store = as_store(spark, tables)
+    expiry = materialize(claim_expiry(store, as_of), "claim-expiry")
+    result = expiry.select("return_id", F.col("status").alias("old_status"), "new_status", "rule")
+    claims = expiry.withColumn("status", F.col("new_status")).select(*store.claims.columns)
+    return Changes(result, {"claims": claims}).written(folder, "expire-claims")
 
 
 # Reference statements for DuckDB over the same tables, used by the tests to check the queries above.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.roles import has_role, resolved_role
 from souk.operators.ranking import global_position
+from souk.session import exists, fresh_folder
 
 
 class LazyTables(dict):
@@ -52,8 +53,8 @@ class Changes:
 
     def write(self, folder: str) -> None:
         """Write every output to ``folder/<name>``; ``folder`` must be new, so nothing being read is
-        overwritten. All tables are computed from one materialized decision."""
-        if os.path.exists(folder):
+        overwritten."""
+        if exists(self.result.sparkSession, folder):
             raise FileExistsError(f"{folder} exists; changes are written to a fresh folder")
         outputs = dict(self.tables.items())
         outputs.update(self.extra.items())
@@ -63,6 +64,17 @@ class Changes:
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(os.path.join(folder, name))
 
+    def written(self, folder: str | None = None, purpose: str = "changes") -> DataFrame:
+        """Write every output as ``write`` does and return the result as written.
+
+        Without ``folder`` they go to a new one named after ``purpose`` under the shared checkpoint folder;
+        ``inputFiles()`` of the result tells where.
+        """
+        spark = self.result.sparkSession
+        folder = folder or fresh_folder(spark, purpose)
+        self.write(folder)
+        return spark.read.parquet(os.path.join(folder, "result"))
+
 
 def actors(store) -> DataFrame:
     """(actor_id, role, is_admin, is_vendor) for every account."""

@@ -10,6 +10,7 @@ from souk.operators.carts import checked_checkouts
 from souk.operators.lines import cart_lines, variant_products
 from souk.plans.changes import Changes, assign_ids, max_id, once
 from souk.plans.ordering import allocate_in_order
+from souk.session import materialize
 from souk.sources.store import as_store
 
 
@@ -30,16 +31,16 @@ def stock_allocation(store) -> Changes:
         lines.select(F.col("customer_id").alias("request"), F.col("customer_id").alias("ord"),
                      F.col("variant_id").alias("resource"), "qty"),
         store.variants.select(F.col("variant_id").alias("resource"), F.col("stock").alias("cap")))
-    decided = lines.join(decision.withColumnRenamed("request", "customer_id"), "customer_id")
+    decided = materialize(lines.join(decision.withColumnRenamed("request", "customer_id"), "customer_id"), "allocation")
     result = decided.groupBy("customer_id").agg(F.first("accepted").alias("accepted"),
                                                 F.sum("qty").cast("bigint").alias("units"))
     variants = _remaining(store, decided.select(F.col("variant_id").alias("resource"), "qty", "accepted"))
     return Changes(result, {"variants": variants})
 
 
-def allocate_stock(spark: SparkSession, tables) -> DataFrame:
+def allocate_stock(spark: SparkSession, tables, folder: str | None = None) -> DataFrame:
     """Whether each customer's whole cart gets stock when carts are served in customer_id order."""
-    return stock_allocation(as_store(spark, tables)).result
+    return stock_allocation(as_store(spark, tables)).written(folder, "allocate-stock")
 
 
 def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
@@ -50,7 +51,7 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
     cart if that order was accepted, and fails for stock again if it was not (stock only falls). Orders
     are Pending, priced at the effective price when posted, with tax rounded half-up to cents.
     """
-    checked = checked_checkouts(store)
+    checked = materialize(checked_checkouts(store), "checkout-posts")
     eligible = checked.where(F.col("reason").isNull())
     firsts = eligible.groupBy("customer_id").agg(F.min("seq").alias("_first_seq"))
     eligible = eligible.join(firsts, "customer_id").withColumn(
@@ -68,7 +69,7 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
         lines.select(F.col("seq").alias("request"), F.col("seq").alias("ord"), F.col("variant_id").alias("resource"),
                      "qty"),
         store.variants.select(F.col("variant_id").alias("resource"), F.col("stock").alias("cap")))
-    lines = lines.join(decision.withColumnRenamed("request", "seq"), "seq")
+    lines = materialize(lines.join(decision.withColumnRenamed("request", "seq"), "seq"), "checkout-lines")
     rate = F.lit("1").cast("decimal(5,4)") + F.lit(str(tax_rate)).cast("decimal(5,4)")
     orders = (lines.groupBy("seq", "customer_id", "posted_at")
               .agg(F.first("accepted").alias("accepted"),
@@ -106,11 +107,11 @@ def checkout_changes(store, tax_rate: str = "0.08") -> Changes:
         "purchases": purchases,
         "purchase_lines": purchase_lines,
         "variants": _remaining(store, lines.select(F.col("variant_id").alias("resource"), "qty", "accepted")),
-        "cart_lines": store.cart_lines.join(emptied, "customer_id", "left_anti"),
+        "cart_lines": store.cart_lines.join(emptied, "customer_id", "left_anti").select(*store.cart_lines.columns),
     }
     return Changes(result, tables, result.where(F.col("reason").isNotNull()).select("seq", "reason"))
 
 
-def place_orders(spark: SparkSession, tables) -> DataFrame:
+def place_orders(spark: SparkSession, tables, folder: str | None = None) -> DataFrame:
     """Outcome of every checkout post: accepted, first failing reason, and the order total with tax."""
-    return checkout_changes(as_store(spark, tables)).result
+    return checkout_changes(as_store(spark, tables)).written(folder, "place-orders")

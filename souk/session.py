@@ -67,6 +67,12 @@ def delete_at_exit(spark: SparkSession, folder: str) -> None:
     files.deleteOnExit(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever storage it lies."""
+    files, found = _on_storage(spark, path)
+    return files.exists(found)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file, on whatever storage it lies."""
     files, found = _on_storage(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.session import exists, fresh_folder
 from souk.sources.schemas import SCHEMAS, STATE_SCHEMAS
 
 
@@ -40,42 +41,24 @@ def _scans(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: scan_table(spark, name, os.path.join(folder, f"{name}.parquet")) for name in STATE_SCHEMAS}
 
 
-def _counts(name: str, df: DataFrame) -> DataFrame:
-    """Rows read and distinct rows, in one aggregate: a struct of all columns is never NULL itself, so
-    rows with NULL fields are counted too."""
-    return df.agg(F.count(F.lit(1)).alias("rows_read"),
-                  F.count_distinct(F.struct(*df.columns)).alias("rows_written")).select(
-        F.lit(name).alias("table_name"), "rows_read", "rows_written")
-
-
-def load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts per state table: rows read, distinct rows kept and rows dropped as exact repeats.
+def load_snapshot(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write a curated copy of every state table and count rows read, kept and dropped as exact repeats.
 
     Each table is read with its declared schema (a mismatch fails the job). Rows equal in every column,
-    NULLs and list elements included, are kept once; nothing else about a row changes.
-    """
-    parts = [_counts(name, df) for name, df in _scans(spark, folder).items()]
-    return (reduce(DataFrame.unionByName, parts)
-            .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_written")))
-
-
-def write_snapshot(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
-    """Write a curated copy of every state table to ``out_folder/<name>`` and return the counts.
-
-    ``out_folder`` must be new: the job never writes onto a folder being read. Rows are sorted within
-    files by all columns, so a rerun on the same input writes the same rows in the same order.
+    NULLs and list elements included, are kept once; nothing else about a row changes. Copies go to
+    ``out_folder/<name>``, which must be new, or to a new folder under the shared checkpoint folder. Rows are
+    sorted within files, so a rerun on the same input writes the same tables.
     """
-    if os.path.abspath(out_folder) == os.path.abspath(folder) or os.path.exists(out_folder):
+    out_folder = out_folder or fresh_folder(spark, "snapshot")
+    if exists(spark, out_folder):
         raise FileExistsError(f"{out_folder} exists; curated copies go to a fresh folder")
-    scans = _scans(spark, folder)
-    parts = []
-    for name, df in scans.items():
+    counts = []
+    for name, df in _scans(spark, folder).items():
         target = os.path.join(out_folder, name)
         sortable = [c for c, t in _shape(df.schema) if not t.startswith("array")]
-        df.distinct().sortWithinPartitions(*sortable).write.mode("errorifexists").parquet(target)
-        read = df.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
-        written = (spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written"))
-                   .withColumn("table_name", F.lit(name)))
-        parts.append(read.join(written, "table_name").select("table_name", "rows_read", "rows_written"))
-    return (reduce(DataFrame.unionByName, parts)
-            .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_written")))
+        df.distinct().sortWithinPartitions(*sortable).write.parquet(target)
+        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
+        written = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written"))
+        counts.append(read.withColumn("table_name", F.lit(name)).join(written.withColumn("table_name", F.lit(name)),
+                                                                      "table_name"))
+    return reduce(DataFrame.unionByName, counts).withColumn("rows_dropped", F.col("rows_read") - F.col("rows_written"))

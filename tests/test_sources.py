@@ -34,15 +34,15 @@ def test_snapshot_counts_drop_exact_repeats(spark, data_root):
 
 def test_curated_copy_is_repeatable(spark, data_root):
     out = tempfile.mkdtemp(prefix="souk-snap-")
-    first = snapshot.write_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "a"))
-    second = snapshot.write_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "b"))
+    first = snapshot.load_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "a"))
+    second = snapshot.load_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "b"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     for table in ("listings", "purchase_lines"):
         a = spark.read.parquet(os.path.join(out, "a", table))
         b = spark.read.parquet(os.path.join(out, "b", table))
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     with pytest.raises(FileExistsError):
-        snapshot.write_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "a"))
+        snapshot.load_snapshot(spark, f"{data_root}/sf0.001", os.path.join(out, "a"))
 
 
 def test_schema_mismatch_fails(spark, data_root):
