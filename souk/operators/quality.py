@@ -57,7 +57,8 @@ def _not_in(col: str, values) -> Column:
     return ~F.lower(F.col(col)).isin(*[v.lower() for v in values])
 
 
-def _rules(table: str) -> list[tuple[str, Column]]:
+def row_rules(table: str) -> list[tuple[str, Column]]:
+    """The (name, broken condition) of every rule for single rows of ``table``."""
     rules: list[tuple[str, Column]] = []
     limits = LENGTH_LIMITS.get(table, {})
     if limits:
@@ -87,7 +88,7 @@ def _rules(table: str) -> list[tuple[str, Column]]:
 
 def table_row_violations(table: str, df: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule))
-                                       for rule, cond in _rules(table)]))
+                                       for rule, cond in row_rules(table)]))
     return (df.select(row_key(table).alias("row_key"), broken.alias("_broken"))
             .where(F.size("_broken") > 0)
             .select(F.lit(table).alias("table_name"), "row_key", F.explode("_broken").alias("rule")))
@@ -134,7 +135,8 @@ def key_violations(spark: SparkSession, tables) -> DataFrame:
     return key_violation_rows(as_store(spark, tables))
 
 
-def _parents(store) -> dict[str, tuple[DataFrame, str]]:
+def parent_ids(store) -> dict[str, DataFrame]:
+    """The ids, as ``_parent``, that each kind of foreign key may name."""
     accounts = store.accounts
 
     def role(r):
@@ -165,7 +167,7 @@ FOREIGN_KEYS = (
 
 
 def orphan_row_rows(store) -> DataFrame:
-    parents = _parents(store)
+    parents = parent_ids(store)
     parts = []
     for table, column, kind in FOREIGN_KEYS:
         parent = parents[kind].distinct()
