@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-
 from souk.operators import quality
 from souk.plans.cleaning import PARENTS_FIRST, clean_snapshot
 from souk.sources import schemas as S
