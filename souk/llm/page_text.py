@@ -3,7 +3,7 @@
 Every element gets a density: characters per tag, lowered where much of the text is links. Running text is
 dense and navigation is not, so the element whose children have the largest densities in sum holds the
 article. The lowest density on the way from it up to the body is the threshold for other parts of the page
-to count as content too.
+to count as content too. Where that leads to the whole body, only lists of links are left out.
 """
 
 from __future__ import annotations
@@ -149,6 +149,21 @@ def densities(page: Page) -> tuple[list[float], list[int]]:
     return found, last
 
 
+def link_lists(page: Page, top: int, end: int) -> set[int]:
+    """The elements from ``top`` to ``end`` in those children of ``top`` that are several links and little else."""
+    part, count = list(range(len(page.tags))), len(page.tags)
+    chars, linked, links = [0] * count, [0] * count, [0] * count
+    for i in range(top + 1, end + 1):
+        if page.parents[i] != top:
+            part[i] = part[page.parents[i]]
+        links[part[i]] += page.links[i]
+    for element, _, text, in_link in page.pieces:
+        size = len(text.strip())
+        chars[part[element]] += size
+        linked[part[element]] += size * in_link
+    return {i for i in range(top + 1, end + 1) if links[part[i]] > 1 and 2 * linked[part[i]] > chars[part[i]]}
+
+
 def main_text(source: str | None) -> str:
     """The article of a page: blocks joined by line feeds, white space inside a block made one space."""
     page = Page(source or "")
@@ -176,13 +191,14 @@ def main_text(source: str | None) -> str:
         deepest = max(common)
         common = [parents[i] if i == deepest else i for i in common]
     whole = common[0] if common else top
-    spans = [(whole, last[whole])]
-    if whole == top:  # parts of the body without anything marked are not content
-        spans = [(i, last[i]) for i in range(top, last[top] + 1)
-                 if (parents[i] == top and i != top and any(i <= m <= last[i] for m in marked))] or spans
+    kept = set(range(whole, last[whole] + 1))
+    if whole == top:
+        text_only = kept - link_lists(page, top, last[top])
+        if any(element in text_only and text.strip() for element, _, text, _ in page.pieces):
+            kept = text_only
     blocks: dict[int, list[str]] = {}
     for element, block, text, _ in page.pieces:
-        if any(a <= element <= b for a, b in spans):
+        if element in kept:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
