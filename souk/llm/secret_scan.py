@@ -8,10 +8,10 @@ as a signed token whose header names its algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,10 +23,12 @@ KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")  # spa
 
 TOKEN = re.compile(r"(?<![\w-])eyJ[\w-]{8,}\.[\w-]+\.[\w-]*", re.A)
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{16,}(?:\r?\n|\\n)?)+[A-Za-z0-9+/]*={0,2}")
+BREAK = re.compile(r"\r?\n|\\n")
 DIGITS = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{48,}")
 # DER of the object identifiers of RSA, elliptic curve, Ed25519, X25519 and DSA keys
 KEY_TYPES = tuple(map(bytes.fromhex, ("06092a864886f70d010101", "06072a8648ce3d0201", "06032b6570", "06032b656e",
                                       "06072a8648ce380401")))
+KEY_STARTS = ("MI", "MC", "MF", "MD", "MH", "ME", "b3", "AA")  # how a DER sequence or a key field begins in base64
 SSH_TYPES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-nistp256", b"ecdsa-sha2-nistp384", b"ecdsa-sha2-nistp521")
 
 
@@ -91,20 +93,64 @@ def _decoded_kind(data: bytes) -> str | None:
     return "der_key" if is_der_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def _key_sizes(digits: str, first: int) -> list[int]:
+    """At how many bytes a key whose base64 digits begin at ``first`` can end, going by its length fields."""
+    def part(at: int, size: int) -> bytes:
+        some = digits[first + at // 3 * 4:first + (at + size + 2) // 3 * 4]
+        return base64.b64decode(some + "=" * (-len(some) % 4) if len(some) % 4 != 1 else some[:-1])[at % 3:at % 3 + size]
+
+    if digits[first] == "M":
+        size = part(1, 1)[0] - 128
+        return [130 + size] if size < 0 else [2 + size + int.from_bytes(part(2, size), "big")] if 1 <= size <= 4 else []
+    private, total = digits[first] == "b", (len(digits) - first) * 3 // 4
+    at, sizes, fields = 15 if private else 0, [], 3 if private else 64
+    if part(0, 15) != b"openssh-key-v1\0" if private else not part(4, 7).startswith((b"ssh-", b"ecdsa-")):
+        return []
+    while at + 4 <= total and len(sizes) < fields:
+        if not private and sizes and part(at + 4, 7).startswith((b"ssh-", b"ecdsa-")):  # the next key
+            break
+        at += 4 + int.from_bytes(part(at, 4), "big")
+        sizes.append(at)
+        if private and len(sizes) == 3:  # then the number of public keys, those, and the private part
+            fields += 1 + int.from_bytes(part(at, 4), "big")
+            at += 4
+    return sizes[:0:-1] if not private else sizes[-1:] if len(sizes) == fields else []
+
+
+def _keys_in(run: str) -> list[tuple[str, int, int]]:
+    """Spans (kind, start, end) of the keys in a run of base64 lines, where each fills whole lines.
+
+    The run may go on into other text, as a word at the start of the next line looks like base64 too.
+    """
+    breaks = [m.span() for m in BREAK.finditer(run)]
+    starts, ends = [0, *(b for _, b in breaks)], [*(a for a, _ in breaks), len(run)]
+    lines = [run[a:b].rstrip("=") for a, b in zip(starts, ends)]
+    digits, places = "".join(lines), [0]
+    for line in lines:
+        places.append(places[-1] + len(line))
+    found, line = [], 0
+    while line < len(lines):
+        first, after = places[line], line + 1
+        if len(lines[line]) >= 16 and lines[line].startswith(KEY_STARTS):
+            wanted = [first + -(-size * 4 // 3) for size in _key_sizes(digits, first)]
+            stops = [stop for place in wanted if (stop := bisect_left(places, place)) < len(places) and places[stop] == place]
+            if digits.startswith("b3BlbnNzaC1rZXktdjEA", first):  # a private key file counts even if it is cut short
+                stops += [len(lines), len(lines) - 1]
+            for stop in stops:
+                body = digits[first:places[stop]]
+                if stop > line and len(body) % 4 != 1 and (kind := _decoded_kind(base64.b64decode(body + "=" * (-len(body) % 4)))):
+                    found.append((kind, starts[line], ends[stop - 1]))
+                    after = stop
+                    break
+        line = after
+    return found
+
+
 def confirmed_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of candidates whose decoded bytes have the structure of a key or token."""
     found = [("signed_token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
     for match in BASE64.finditer(text):
-        body = match[0]
-        if body[:2] not in ("MI", "MC", "MF", "MD", "MH", "ME", "b3", "AA"):  # how a DER sequence or a key field begins
-            continue
-        digits = re.sub(r"\\n|\s", "", body)
-        try:
-            kind = _decoded_kind(base64.b64decode(digits + "=" * (-len(digits) % 4)))
-        except binascii.Error:
-            continue
-        if kind:
-            found.append((kind, match.start(), match.end() - (len(body) - len(body.rstrip("\r\n")))))
+        found += [(kind, match.start() + start, match.start() + end) for kind, start, end in _keys_in(match[0])]
     for match in DIGITS.finditer(text):
         if match[0][:2] in ("30", "6f", "6F", "00") and len(match[0]) % 2 == 0 and (kind := _decoded_kind(bytes.fromhex(match[0]))):
             found.append((kind, *match.span()))
