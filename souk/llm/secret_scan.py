@@ -28,7 +28,7 @@ DIGITS = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{48,}")
 # DER of the object identifiers of RSA, elliptic curve, Ed25519, X25519 and DSA keys
 KEY_TYPES = tuple(map(bytes.fromhex, ("06092a864886f70d010101", "06072a8648ce3d0201", "06032b6570", "06032b656e",
                                       "06072a8648ce380401")))
-KEY_STARTS = ("MI", "MC", "MF", "MD", "MH", "ME", "b3", "AA")  # how a DER sequence or a key field begins in base64
+KEY_STARTS = ("M", "b3", "AA")  # how a DER sequence or a key field begins in base64
 SSH_TYPES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-nistp256", b"ecdsa-sha2-nistp384", b"ecdsa-sha2-nistp521")
 
 
