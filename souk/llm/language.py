@@ -215,5 +215,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents that have a language, with all their columns; those found ``und`` go."""
+    """The documents that have a language, with all their columns; texts that are null or have no letter go.
+
+    A model that knows no language cannot tell any apart, so then every text with a letter stays.
+    """
+    model = model if model.languages else LanguageModel(["any"], {})
     return docs.where(language_column(model)("text")["lang_pred"] != "und")
