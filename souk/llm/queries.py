@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import language, mixing, page_text, secret_scan, sharding, simhash, tiling, toxicity, vectors, wavelet
+from souk.llm import divergence, language, mixing, page_text, secret_scan, sharding, simhash, tiling, toxicity, vectors, wavelet
 from souk.session import delete_at_exit, fresh_folder
 
 
@@ -76,3 +76,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links and near-duplicate group."""
     return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each of them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
