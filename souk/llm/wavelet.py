@@ -11,18 +11,18 @@ document ids and the number of tokens of each document. A lost task rewrites its
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
-from array import array
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from souk.llm.tokens import closed, encoder
+from souk.llm.words import blocks
+
 HEAD = struct.Struct("<QQ")
 BLOCK = 512  # bits per entry of a plane's rank directory
 
@@ -131,65 +131,13 @@ class WaveletMatrix:
         return rest.astype(np.uint32)
 
 
-# Byte-level tokenizers write each byte as a visible character: itself, or the next free one from 256 on.
-VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
-
-
-class Encoder:
-    """Encodes whole texts with a byte-level BPE tokenizer, remembering words it has met.
-
-    Such a tokenizer never joins a space to what precedes it, so a text's ids are those of its words, each
-    with the space before it. Only a space followed by more white space, or by the end, belongs to a longer
-    piece; a text with one is encoded in one go. Letters and the marks after them are never joined either,
-    so a word's marks are looked up apart and its letters go straight to the tokenizer's merges.
-    """
-
-    def __init__(self, path: str, remembered: int = 700_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.remembered, self.known, self.marks = Tokenizer.from_file(path), remembered, {}, {"": b""}
-        self.merges = self.tokenizer.model.tokenize
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        letters = word.rstrip(MARKS)
-        if not letters.isalpha():
-            return self._encode(f" {word}")
-        marks = word[len(letters):]
-        if marks not in self.marks:
-            self.marks[marks] = self._encode(marks)
-        if letters in self.known:
-            return self.known[letters] + self.marks[marks]
-        spelled = f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self.merges(spelled)]).tobytes() + self.marks[marks]
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids of a text as unsigned 32-bit integers; none for a null or empty text."""
-        if not text:
-            return b""
-        first, *words = text.split(" ")
-        if len(self.known) > self.remembered:
-            self.known, self.marks = {}, {"": b""}
-        new = set(words).difference(self.known)
-        if any(not word or word[0].isspace() for word in new):
-            return self._encode(text)
-        for word in new:
-            self.known[word] = self._word(word)
-        return self._encode(first) + b"".join(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The encoder of a Python worker, which serves one task after another."""
-    return Encoder(path)
+SHARD = "part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
 
 
-SHARD = "part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary"
+def _one_list(parts: list[pa.Array]) -> pa.ListArray:
+    """A column of one row that lists all values."""
+    values = pa.concat_arrays(parts)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, shard_tokens: int = 1 << 22) -> None:
@@ -200,32 +148,33 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     A null text counts as empty, null ids come first, and rows of equal id are ordered by their text.
     """
     def encode(batches):
-        part, before, encode_text = TaskContext.get().partitionId(), 0, encoder(tokenizer)
-        end, names, pieces, lengths = array("I", [end_id]).tobytes(), [], [], []
+        part, before, size, encode_texts = TaskContext.get().partitionId(), 0, 0, encoder(tokenizer)
+        pieces, lengths, names = [], [], []
 
         def shard():
-            nonlocal before, names, pieces, lengths
-            ids = np.frombuffer(b"".join(pieces), np.uint32)
-            row = (part, before, len(ids), names, lengths, WaveletMatrix.of(ids).to_bytes())
-            before, names, pieces, lengths = before + len(ids), [], [], []
-            return pd.DataFrame([row], columns=["part", "before", "n_tokens", "doc_ids", "lengths", "planes"])
-
-        size = 0
-        for batch in batches:
-            for name, text in zip(batch["doc_id"], batch["text"]):
-                pieces.append(encode_text(text) + end)
-                names.append(None if pd.isna(name) else int(name))
-                lengths.append(len(pieces[-1]) // 4)
-                size += lengths[-1]
+            nonlocal before, size, pieces, lengths, names
+            row = {"part": pa.array([part], pa.int32()), "before": [before], "n_tokens": [size], "doc_ids": _one_list(names),
+                   "lengths": _one_list([pa.array(n) for n in lengths]), "planes": [WaveletMatrix.of(np.concatenate(pieces)).to_bytes()]}
+            before, size, pieces, lengths, names = before + size, 0, [], [], []
+            return pa.RecordBatch.from_pydict(row)
+
+        for batch in blocks(batches):
+            ids, ends = closed(*encode_texts(batch["text"]), end_id)
+            ends, first = np.append(0, ends), 0
+            while first < len(batch):
+                last = min(len(batch), int(np.searchsorted(ends, ends[first] + shard_tokens - size)))
+                pieces.append(ids[ends[first]:ends[last]])
+                lengths.append(np.diff(ends[first:last + 1]))
+                names.append(batch["doc_id"].slice(first, last - first))
+                size, first = size + len(pieces[-1]), last
                 if size >= shard_tokens:
                     yield shard()
-                    size = 0
-        if names:
+        if size:
             yield shard()
 
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInPandas(encode, SHARD).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(folder)
+    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.mapInArrow(encode, SHARD).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(folder)
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,12 +193,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: doc_id, start (ids before it), n_tokens, and the crc32 of its ids."""
     def decode(batches):
         for batch in batches:
-            for shard in batch.itertuples():
-                ids, lengths = WaveletMatrix.from_bytes(shard.planes).ids(), np.asarray(shard.lengths, np.int64)
+            for start, names, lengths, planes in zip(*batch.columns):
+                ids, lengths = WaveletMatrix.from_bytes(planes.as_py()).ids(), lengths.values.to_numpy()
                 ends = np.cumsum(lengths)
-                yield pd.DataFrame({
-                    "doc_id": pd.array(shard.doc_ids, "object"), "start": shard.start + ends - lengths, "n_tokens": lengths,
-                    "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends - lengths, ends)]})
+                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)]
+                yield pa.record_batch([names.values, pa.array(start.as_py() + ends - lengths), pa.array(lengths), pa.array(crcs, pa.int64())],
+                                      ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return (read_token_shards(spark, folder).select("start", "doc_ids", "lengths", "planes")
-            .mapInPandas(decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+            .mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 24
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each text starts (and the last one ends) in the column's bytes, and these bytes."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
@@ -24,7 +24,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches where needed, so that each holds about ``size`` bytes of text at most, or a single row."""
     for batch in batches:
-        offsets, _ = _bytes_of(batch[column])
+        offsets, _ = bytes_of(batch[column])
         start = 0
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
@@ -37,7 +37,7 @@ def split_words(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.ndar
 
     ``letters`` gives for each of the 256 byte values the byte to write in its place, or 0 if it ends a word.
     """
-    offsets, data = _bytes_of(texts)
+    offsets, data = bytes_of(texts)
     data = letters[data]
     held = data != 0
     first = held.copy()
