@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import divergence, language, mixing, page_text, secret_scan, sharding, simhash, tiling, toxicity, vectors, wavelet
+from souk.llm import divergence, language, mixing, packing, page_text, secret_scan, sharding, simhash, tiling, toxicity, vectors, wavelet
 from souk.session import delete_at_exit, fresh_folder
 
 
@@ -81,3 +81,13 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that set each of them apart."""
     return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every piece of a document, the checksum of its token ids and its place in a training sequence of 2,048.
+
+    The tokenizer file defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
