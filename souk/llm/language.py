@@ -9,6 +9,7 @@ document's language is the one with most probability over all its words.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from souk.llm.toxicity import held_out
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Runs of letters; longer ones, as in scripts without spaces, are read as several words. Numerals such as ½ or Ⅷ are no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
 BUCKETS = 1 << 15
 
 
@@ -39,7 +42,7 @@ BUCKET_OF = Buckets()
 
 def word_traits(word: str, lexicon: dict[str, int]) -> list[int]:
     """Trait numbers of a lower-case word: affixes, letter pairs and triples, and lexicon entry."""
-    framed = f"<{word[:40]}>"
+    framed = f"<{word}>"
     names = [framed[:4], framed[-4:], *map("".join, zip(framed, framed[1:])), *map("".join, zip(framed, framed[1:], framed[2:]))]
     found = [*map(BUCKET_OF.__getitem__, names)]
     if word in lexicon:

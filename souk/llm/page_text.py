@@ -11,10 +11,13 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from souk.llm.batches import map_batches
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,20 +35,25 @@ ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup "
                   "promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 KEPT = {"html", "body", "main", "article"}
+#: Words that make a class describe the page around an element, or the absence of something.
+QUALIFYING = {"has", "no", "with", "without", "free"}
 
 
-def _set_aside(tag: str, attributes: str, within_article: bool) -> bool:
+def _set_aside(tag: str, attributes: str, within_article: bool) -> str | None:
+    """Whether an element is surely not the article ("yes"), or only if it holds little of the page ("small")."""
     if tag in ASIDE_TAGS or tag == "header" and not within_article:
-        return True
-    if tag in KEPT or not attributes:
-        return False
-    for name, value in NAMED.findall(attributes):
+        return "yes"
+    found = None
+    for name, value in NAMED.findall(attributes) if attributes and tag not in KEPT else ():
         if name.lower() == "hidden" or name.lower() == "aria-hidden" and "true" in value.lower():
-            return True
-        words = set(re.split(r"[^a-z]+", value.lower()))
-        if words & ASIDE_WORDS or "header" in words and not within_article:
-            return True
-    return False
+            return "yes"
+        for part in value.lower().strip("\"'").split():
+            words = set(re.split(r"[^a-z]+", part))
+            if part in ASIDE_WORDS or part == "header" and not within_article:
+                return "yes"
+            if (words & ASIDE_WORDS or "header" in words and not within_article) and not words & QUALIFYING:
+                found = "small"
+    return found
 
 
 class Page:
@@ -54,11 +62,13 @@ class Page:
     Inline elements only add to the tag and link counts of the block they stand in.
     """
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, spared: frozenset[int] = frozenset()):
+        self.spared, self.doubtful = spared, {}  # where elements start in the source, and the text in those set aside by a class like "share-buttons"
         self.tags, self.parents, self.pieces = ["#page"], [0], []  # a piece: (element, block, text, in a link)
         self.inner, self.links = [1], [0]  # tags and link tags of each element
         self.block = 0
-        self.open = [("#page", 0)]  # element -1: inside a part that is set aside
+        self.open = [("#page", 0, False, False)]  # tag, element, in a link, in the article; element -1: set aside, -2 - n: doubtful element at n
+        self.count = Counter()  # of open tags
         at = 0
         while match := TAG.search(source, at):
             self._text(source[at:match.start()])
@@ -67,7 +77,7 @@ class Page:
                 if match[1]:
                     self._end(tag)
                 else:
-                    self._start(tag, match[3])
+                    self._start(tag, match[3], match.start())
                     if tag in RAW and (close := RAW[tag].search(source, at)):
                         at = close.start()
                     elif tag in RAW:
@@ -75,31 +85,45 @@ class Page:
         self._text(source[at:])
 
     def _text(self, text: str) -> None:
-        if text and self.open[-1][1] >= 0:
-            self.pieces.append((self.open[-1][1], self.block, html.unescape(text), any(name == "a" for name, _ in self.open[-4:])))
+        _, element, in_link, _ = self.open[-1]
+        if text and element >= 0:
+            self.pieces.append((element, self.block, html.unescape(text), in_link))
+        elif element < -1:
+            self.doubtful[-2 - element] += len(text.strip())
+
+    def _cut(self, depth: int) -> None:
+        self.count.subtract(entry[0] for entry in self.open[depth:])
+        del self.open[depth:]
 
     def _close(self, names: set[str], stops: set[str]) -> None:
+        if not any(self.count[name] for name in names):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name in names:
-                del self.open[depth:]
+                self._cut(depth)
                 self.block += 1
                 return
             if name in stops:
                 return
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, at: int) -> None:
         if tag in BLOCKS:
             self._close({"p"}, {"table", "td", "th", "caption", "button", "object"})
             self.block += 1
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
-        parent = self.open[-1][1]
-        element = -1
+        _, parent, in_link, in_article = self.open[-1]
+        element = parent
         if tag == "br":
             self._text(" ")
-        if parent >= 0 and not _set_aside(tag, attributes, any(name in ("article", "main") for name, _ in self.open)):
-            element = parent
+        aside = _set_aside(tag, attributes, in_article) if parent >= 0 else None
+        if aside == "yes":
+            element = -1
+        elif aside and at not in self.spared:
+            element = -2 - at
+            self.doubtful[at] = 0
+        elif parent >= 0:
             if tag in BLOCKS:
                 element = len(self.tags)
                 self.tags.append(tag)
@@ -109,7 +133,8 @@ class Page:
             self.inner[element] += 1
             self.links[element] += tag == "a"
         if tag not in VOID:
-            self.open.append((tag, element))
+            self.open.append((tag, element, in_link or tag == "a", in_article or tag in ("article", "main")))
+            self.count[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -121,12 +146,25 @@ class Page:
     def _close_inline(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
-                del self.open[depth:]
+                self._cut(depth)
                 return
             if self.open[depth][0] in BLOCKS:
                 return
 
 
+def read_page(source: str) -> Page:
+    """Parse a page. An element set aside for a word in its class stays after all if it holds half the text or more."""
+    page, spared = Page(source), frozenset()
+    while page.doubtful:
+        half = (sum(len(text.strip()) for _, _, text, _ in page.pieces) + sum(page.doubtful.values())) / 2
+        large = {at for at, size in page.doubtful.items() if size and size >= half}
+        if not large:
+            break
+        spared |= large
+        page = Page(source, spared)
+    return page
+
+
 def densities(page: Page) -> tuple[list[float], list[int]]:
     """The composite text density of every element, and the last element of its subtree."""
     count = len(page.tags)
@@ -166,7 +204,7 @@ def link_lists(page: Page, top: int, end: int) -> set[int]:
 
 def main_text(source: str | None) -> str:
     """The article of a page: blocks joined by line feeds, white space inside a block made one space."""
-    page = Page(source or "")
+    page = read_page(source or "")
     density, last = densities(page)
     sums, parents = [0.0] * len(density), page.parents
     for i in range(len(density) - 1, 0, -1):
@@ -186,11 +224,9 @@ def main_text(source: str | None) -> str:
         passed[i] = (i == top or passed[parents[i]]) and density[i] >= threshold
         if passed[i]:
             marked.add(best[i])
-    common = [*marked]
-    while len(set(common)) > 1:  # the smallest subtree with all that is marked
-        deepest = max(common)
-        common = [parents[i] if i == deepest else i for i in common]
-    whole = common[0] if common else top
+    whole = min(marked, default=top)
+    while last[whole] < max(marked, default=top):  # up to the smallest subtree with all that is marked
+        whole = parents[whole]
     kept = set(range(whole, last[whole] + 1))
     if whole == top:
         text_only = kept - link_lists(page, top, last[top])
@@ -211,4 +247,4 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             texts = [main_text(source) for source in batch["html"]]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [*map(len, texts)]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, "page_id bigint, url string, text string, n_chars bigint")
+    return map_batches(pages.select("page_id", "url", "html"), run, "page_id bigint, url string, text string, n_chars bigint", "page_id")

@@ -15,15 +15,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write the token ids of ``docs`` to fresh shards and describe each document as read back from them.
+def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write the token ids of ``docs`` to shards and describe each document as read back from them.
 
-    The tokenizer file defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    The tokenizer file defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names. The shards stay in
+    ``folder``, which must be new; without it they are deleted when the application ends.
     """
-    folder = fresh_folder(spark, "token-shards")
-    wavelet.write_token_shards(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    delete_at_exit(spark, folder)
-    return wavelet.document_tokens(spark, folder)
+    shards = folder or fresh_folder(spark, "token-shards")
+    wavelet.write_token_shards(docs, shards, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    if not folder:
+        delete_at_exit(spark, shards)
+    return wavelet.document_tokens(spark, shards)
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:

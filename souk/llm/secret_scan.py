@@ -16,6 +16,8 @@ from bisect import bisect_left
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from souk.llm.batches import map_batches
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -185,5 +187,5 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
             yield out.assign(doc_id=batch["doc_id"].values)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
+    return map_batches(
+        docs.select("doc_id", "text"), run, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")

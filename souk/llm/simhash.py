@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.components import connected_components
+from souk.functions.components import connected_components
+from souk.llm.batches import map_batches
 from souk.session import materialize
 
 BYTES = 8
@@ -53,7 +54,7 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
             marks = [fingerprint(text, width) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(marks, np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, fingerprint bigint")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, fingerprint bigint")
 
 
 def posting_positions(max_bits: int) -> list[tuple[int, ...]]:
@@ -109,9 +110,14 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
-    """Drop all documents of a near-duplicate group but the one with the smallest doc_id.
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, one of them if several have it.
 
-    Documents without a doc_id are kept, and so are rows that share the kept doc_id.
+    Each row counts for itself, whatever rows share its doc_id, so a text that only occurs once is never lost.
+    Rows without a doc_id come after the others of their group.
     """
-    extra = near_duplicates(docs, width, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(materialize(extra, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, max_bits)
+    grouped = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = grouped.groupBy("component_id").agg(first["_row"].alias("_row")).select("_row")
+    return numbered.join(materialize(kept, "kept-documents"), "_row", "left_semi").select(*docs.columns)

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.batches import map_batches
 from souk.session import materialize
 
 WORD = re.compile(r"\w+")
@@ -144,12 +145,12 @@ def shared_stretches(docs: DataFrame, seeds: DataFrame, shortest: int) -> DataFr
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
                 if len(edges):
                     runs = [" ".join(words[a:b + shortest - 1]) for a, b in edges.reshape(-1, 2)]
-                    rows.append((None if pd.isna(name) else int(name), hashlib.md5(text.encode()).hexdigest(), runs,
+                    rows.append((name, hashlib.md5(text.encode()).hexdigest(), runs,
                                  np.unique(hashes[hit != 0]).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "stretches", "seeds"]).astype({"doc_id": object})
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "stretches", "seeds"])
 
-    return docs.select("doc_id", "text").where("text is not null").mapInPandas(
-        run, "doc_id bigint, text_key string, stretches array<string>, seeds array<bigint>")
+    return map_batches(docs.select("doc_id", "text").where("text is not null"), run,
+                       "doc_id bigint, text_key string, stretches array<string>, seeds array<bigint>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, covered: float = 0.8) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.batches import map_batches
+
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
 
@@ -126,5 +128,5 @@ def score_toxicity(docs: DataFrame, model: tuple[float, dict[str, float]]) -> Da
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": scores,
                                 "predicted": (scores >= 0.5).astype(np.int32)})
 
-    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(
-        run, "doc_id bigint, held_out boolean, score double, predicted int")
+    return map_batches(
+        docs.select("doc_id", "text", held_out().alias("held_out")), run, "doc_id bigint, held_out boolean, score double, predicted int")
