@@ -41,9 +41,14 @@ STAGES = [("identify languages", identified), ("drop near-duplicates", deduplica
           ("mix sources", mixed), ("write token ids", tokenized)]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages, from the ``documents`` table in ``folder``."""
+def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All stages, from the ``documents`` table in ``folder``: one row for each document in the token files.
+
+    The token files stay in ``output``, a new folder, after the session ends. Without it they go to a fresh folder
+    under the checkpoint folder, which is deleted at the end of the session like the copies between stages.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        written = queries.encoded_documents(spark, docs, folder=output) if stage is tokenized and output else stage(spark, docs, folder)
+        docs = materialize(written, name.replace(" ", "-"))
     return docs
