@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.operators.ranking import global_position
@@ -64,3 +64,27 @@ SELECT r.review_id, r.product_id, l.title AS product_title, a.name AS reviewer_n
        r.date, row_number() OVER (ORDER BY r.rating DESC NULLS LAST, r.review_id)::BIGINT AS position
 FROM reviews r JOIN listings l ON l.product_id = r.product_id JOIN accounts a ON a.user_id = r.customer_id
 """
+
+
+def review_highlights(spark: SparkSession, tables, k: int = 3) -> DataFrame:
+    """The ``k`` best reviews of every product: highest rating, then newest, then lowest id.
+
+    Reviews with a rating outside 1 to 5, of unknown products or by unknown accounts do not count. The filter on
+    the rank reaches below the shuffle, where every task keeps ``k`` reviews of a product at most, so a very
+    popular product sends few rows to the task that ranks it.
+    """
+    store = as_store(spark, tables)
+    order = Window.partitionBy("product_id").orderBy(F.desc("rating"), F.desc_nulls_last("date"), "review_id")
+    counted = (store.reviews.where("rating BETWEEN 1 AND 5").join(store.listings.select("product_id"), "product_id", "left_semi")
+               .join(_reviewers(store), "customer_id"))
+    return (counted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("product_id", "position", "review_id", "reviewer_name", "rating", "description", "date"))
+
+
+REVIEW_HIGHLIGHTS_SQL = """
+SELECT r.product_id, CAST(row_number() OVER best AS INTEGER) AS position, r.review_id, a.name AS reviewer_name, r.rating, r.description, r.date
+FROM reviews r JOIN accounts a ON a.user_id = r.customer_id
+WHERE r.rating BETWEEN 1 AND 5 AND r.product_id IN (SELECT product_id FROM listings)
+WINDOW best AS (PARTITION BY r.product_id ORDER BY r.rating DESC, r.date DESC NULLS LAST, r.review_id)
+QUALIFY row_number() OVER best <= 3
+"""
