@@ -9,7 +9,6 @@ document's language is the one with most probability over all its words.
 from __future__ import annotations
 
 import re
-import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,12 +20,19 @@ from pyspark.sql import functions as F
 
 from souk.llm.toxicity import held_out
 
-# Runs of letters; longer ones, as in scripts without spaces, are read as several words. Numerals such as ½ or Ⅷ are no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
+# Runs of letters; longer ones, as in scripts without spaces, are read as several words.
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 BUCKETS = 1 << 15
 
 
+def letter_words(text: str) -> list[str]:
+    """The words of a text in lower case. Numerals such as \u00bd or \u2167 pass for letters in patterns, but are none."""
+    words = LETTERS.findall(text.lower())
+    if words and not "".join(words).isalpha():
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    return words
+
+
 class Buckets(dict):
     """The hashed trait number of a letter sequence, remembered as it is asked for."""
 
@@ -101,7 +107,7 @@ class LanguageModel:
         Three lines at a time, in an order set by their hash, form one chain: so the chains switch language
         as real mixed texts do, and the transitions have something to learn from.
         """
-        lines = [(lang, LETTERS.findall(line.lower())[:400]) for lang, line in lines]
+        lines = [(lang, letter_words(line)[:400]) for lang, line in lines]
         lines = sorted(((lang, words) for lang, words in lines if words), key=lambda x: zlib.crc32("".join(x[1]).encode()))
         counts = pd.Series([word for _, words in lines for word in words], dtype=object).value_counts(sort=False)
         frequent = counts[counts > 2].sort_index().sort_values(ascending=False, kind="stable").index[:lexicon_size]
@@ -193,7 +199,7 @@ def language_column(model: LanguageModel, at_once: int = 400_000):
         for batch in texts:
             out, waiting, places, size = [("und", 0.0, 0)] * len(batch), [], [], 0
             for i, text in enumerate([*batch, None]):
-                words = LETTERS.findall(text.lower()) if text and model.languages else []
+                words = letter_words(text) if text and model.languages else []
                 if words:
                     waiting.append(scores_of(words))
                     places.append(i)

@@ -48,13 +48,13 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every document; the fingerprint is a bigint with the 64 bits."""
+    """(doc_id, fingerprint, mark) of every document: a bigint with the 64 bits, and a hash that tells texts apart."""
     def run(batches):
         for batch in batches:
             marks = [fingerprint(text, width) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(marks, np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(marks, np.int64), "mark": batch["mark"]})
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, fingerprint bigint")
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("mark")), run, "doc_id bigint, fingerprint bigint, mark bigint")
 
 
 def posting_positions(max_bits: int) -> list[tuple[int, ...]]:
@@ -91,6 +91,14 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, first_id, component) of every distinct fingerprint; linked ones share a component."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -99,10 +107,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     part, but never give a group its id (it is null when no member has one). Repeated rows stay repeated.
     """
     marked = materialize(fingerprints(docs, width), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    member = _grouped(marked, max_bits)
     names = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = member.join(names, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
@@ -115,9 +120,17 @@ def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> Data
     Each row counts for itself, whatever rows share its doc_id, so a text that only occurs once is never lost.
     Rows without a doc_id come after the others of their group.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), width, max_bits)
-    grouped = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = grouped.groupBy("component_id").agg(first["_row"].alias("_row")).select("_row")
-    return numbered.join(materialize(kept, "kept-documents"), "_row", "left_semi").select(*docs.columns)
+    marked = materialize(fingerprints(docs, width), "fingerprints")
+    texts = (marked.join(_grouped(marked, max_bits).select("fingerprint", "component"), "fingerprint")
+             .groupBy("component", "doc_id", "mark").agg(F.count(F.lit(1)).alias("rows")))
+    texts = materialize(texts, "grouped-texts")
+    first = texts.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("_first"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("mark") == F.col("_first.mark"))
+    apart = texts.join(first, "component").where(~chosen | (F.col("rows") > 1))
+    apart = materialize(apart.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), chosen.alias("_chosen")), "copies")
+    same = docs["doc_id"].eqNullSafe(apart["_id"]) & (F.xxhash64(docs["text"]) == apart["_mark"])
+    kept = docs.join(apart, same, "left_anti")
+    repeated = apart.where("_chosen")  # rows equal in doc_id and text: one of them stays
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_mark"]).select(*docs.columns))
