@@ -7,71 +7,46 @@ the touched orders as in the status rollup.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import _parse_datatype_string
 
-from souk.functions.parse import parse_integer
-from souk.operators.lines import order_lines, variant_products
+from souk.operators.lines import order_lines
 from souk.operators.orders import rollup_status
+from souk.plans.fulfilment import LINE, status_posts
+from souk.plans.moves import apply_moves
 from souk.sources.form_log import read_form_stream
-from souk.sources.schemas import ORDER_STATUSES
 from souk.sources.store import as_store
-from souk.streaming.runner import latest_rows, run_stream, stream_folder
-
-LINE = ["order_id", "variant_id"]
-OUTPUT = "order_id long, variant_id long, vendor_id long, item_status string, accepted_moves long, last_seq long"
-STATE = "item_status string, accepted_moves long, last_seq long"
-STRICT = {("Pending", "Confirmed"), ("Confirmed", "Shipped")}
-
-
-def fold_line(key, batches, state):
-    """Apply one line's posts of a micro-batch in seq order under the strict move rules."""
-    frames = list(batches)
-    events = frames[0] if len(frames) == 1 else pd.concat(frames)
-    if not events["seq"].is_monotonic_increasing:
-        events = events.sort_values("seq", kind="stable")
-    if state.exists:
-        status, moves, last = state.get
-    else:
-        status, moves, last = events.iloc[0]["current"], 0, -(1 << 62)
-    for seq, target in zip(events["seq"].tolist(), events["status"].tolist()):
-        if seq <= last:
-            continue
-        last = int(seq)
-        if (status, target) in STRICT:
-            status, moves = target, moves + 1
-    state.update((status, moves, last))
-    yield pd.DataFrame({"order_id": [key[0]], "variant_id": [key[1]], "vendor_id": [events.iloc[0]["vendor_id"]],
-                        "item_status": [status], "accepted_moves": [moves], "last_seq": [last]})
-
-
-def valid_status_posts(store, log: DataFrame) -> DataFrame:
-    lines = (order_lines(store).select(*LINE, F.col("item_status").alias("current"))
-             .join(variant_products(store).select("variant_id", "vendor_id"), "variant_id"))
-    return (log.where(F.col("action") == "set_item_status")
-            .withColumn("order_id", parse_integer(F.col("form.order_id")))
-            .withColumn("variant_id", parse_integer(F.col("form.variant_id")))
-            .join(lines, LINE)
-            .where((F.col("actor_id") == F.col("vendor_id")) & F.col("form.status").isin(*ORDER_STATUSES))
-            .select("seq", *LINE, "vendor_id", "current", F.col("form.status").alias("status")))
-
-
-def order_status_stream(store, source: str) -> DataFrame:
-    return (valid_status_posts(store, read_form_stream(store.spark, source))
-            .groupBy(*LINE)
-            .applyInPandasWithState(fold_line, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout))
-
-
-def final_order_status(spark: SparkSession, store, folder: str) -> DataFrame:
+from souk.streaming.kept_rows import KeptRows
+from souk.streaming.runner import run_batches, stream_folder
+
+STRICT = {"Pending": ("Confirmed",), "Confirmed": ("Shipped",)}
+
+
+def kept_lines(spark: SparkSession, folder: str) -> KeptRows:
+    """Order lines that valid posts named so far."""
+    none = spark.createDataFrame([], "order_id long, variant_id long, vendor_id long, item_status string, "
+                                     "accepted_moves long, last_seq long")
+    return KeptRows(folder, "lines", LINE, none)
+
+
+def changed_lines(store, posts: DataFrame, lines: KeptRows, batch: int) -> DataFrame:
+    """Lines named by valid ``posts``, with their status and all accepted moves so far."""
+    valid = status_posts(store.with_tables(form_posts=posts)).where(F.col("reason").isNull())
+    held = lines.before(batch, of=valid).select(*LINE, "item_status", "accepted_moves", F.col("last_seq").alias("_applied"))
+    new = (valid.join(held, LINE, "left").where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
+           .withColumn("_from", F.coalesce("item_status", "current")))
+    moved = apply_moves(new, LINE + ["vendor_id"], "_from", STRICT)
+    return (moved.join(held.select(*LINE, "accepted_moves"), LINE, "left")
+            .select(*LINE, "vendor_id", F.col("status").alias("item_status"),
+                    (F.coalesce("accepted_moves", F.lit(0)) + F.col("moves")).alias("accepted_moves"), "last_seq"))
+
+
+def final_order_status(store, lines: DataFrame) -> DataFrame:
     """Orders with at least one accepted move: derived status and number of accepted moves."""
-    lines_state = latest_rows(spark, folder, LINE, _parse_datatype_string(OUTPUT))
-    moved = lines_state.where(F.col("accepted_moves") > 0)
+    moved = lines.where(F.col("accepted_moves") > 0)
     touched = moved.groupBy("order_id").agg(F.sum("accepted_moves").cast("bigint").alias("accepted_moves"))
     current = (order_lines(store).select(*LINE, "item_status").join(touched.select("order_id"), "order_id", "left_semi")
-               .join(lines_state.select(*LINE, F.col("item_status").alias("_new")), LINE, "left")
+               .join(moved.select(*LINE, F.col("item_status").alias("_new")), LINE, "left")
                .select("order_id", F.coalesce("_new", "item_status").alias("item_status")))
     return (rollup_status(current).join(touched, "order_id")
             .select("order_id", F.col("derived_status").alias("order_status"), "accepted_moves"))
@@ -79,13 +54,19 @@ def final_order_status(spark: SparkSession, store, folder: str) -> DataFrame:
 
 def confirmations(spark: SparkSession, folder: str) -> DataFrame:
     """Lines confirmed or shipped by the stream: (order_id, variant_id, vendor_id, status)."""
-    rows = latest_rows(spark, folder, LINE, _parse_datatype_string(OUTPUT))
+    rows = kept_lines(spark, folder).current()
     return rows.where(F.col("accepted_moves") > 0).select(*LINE, "vendor_id", F.col("item_status").alias("status"))
 
 
-def stream_order_status(spark: SparkSession, tables, source: str | None = None, folder: str | None = None) -> DataFrame:
-    """Run the live order-status job to completion; returns orders with accepted moves."""
+def stream_order_status(spark: SparkSession, tables, source: str | None = None, folder: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Run the live order-status job to completion; returns orders with accepted moves.
+
+    Running again with the same ``folder`` resumes from its checkpoint.
+    """
     store = as_store(spark, tables)
     folder = folder or stream_folder(spark, "order-status")
-    run_stream(order_status_stream(store, source or store.path("form_posts")), folder)
-    return final_order_status(spark, store, folder)
+    lines = kept_lines(spark, folder)
+    run_batches(read_form_stream(spark, source or store.path("form_posts"), max_files), folder,
+                lambda posts, batch: lines.write(changed_lines(store, posts, lines, batch), batch))
+    return final_order_status(store, lines.current())
