@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (countdowns and day counts on timestamp_ntz values
 # shift by an hour in a zone with daylight saving), adaptive execution for skewed keys and small
-# shuffles, and Arrow for the few pandas-backed stateful functions.
+# shuffles, and Arrow for functions on text.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
