@@ -167,10 +167,11 @@ FOREIGN_KEYS = (
 
 
 def orphan_row_rows(store) -> DataFrame:
+    """Rows without their parent. Tasks hold only parent ids and let the rows pass by, however many name one parent."""
     parents = parent_ids(store)
     parts = []
     for table, column, kind in FOREIGN_KEYS:
-        parent = parents[kind].distinct()
+        parent = parents[kind].hint("shuffle_hash")
         parts.append(store[table].where(F.col(column).isNotNull())
                      .join(parent, F.col(column) == F.col("_parent"), "left_anti")
                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("fk_column"),

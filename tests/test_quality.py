@@ -65,3 +65,9 @@ def test_summary_counts(spark, planted):
     assert got[("cart_lines", "key", "cart_id,variant_id")] == (1, 2)
     assert got[("purchase_lines", "orphan", "order_id")] == (1, 2)
     assert len(got) == 15
+
+
+def test_rows_are_not_sorted_to_find_their_parents(spark, planted):
+    plan = quality.orphan_rows(spark, planted)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == len(quality.FOREIGN_KEYS)
+    assert "SortMergeJoin" not in plan
