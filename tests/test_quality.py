@@ -71,3 +71,9 @@ def test_rows_are_not_sorted_to_find_their_parents(spark, planted):
     plan = quality.orphan_rows(spark, planted)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == len(quality.FOREIGN_KEYS)
     assert "SortMergeJoin" not in plan
+
+
+def test_all_checks_together_sort_no_rows_either(spark, planted):
+    plan = quality.violation_details(planted)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == len(quality.FOREIGN_KEYS)
+    assert "SortMergeJoin" not in plan
