@@ -116,17 +116,21 @@ KEYS = (
 )
 
 
+ROWS_PER_TASK = 1_000_000  # whose keys are counted in memory together
+
+
 def key_violation_rows(store) -> DataFrame:
+    """Repeated values of every key. Tables are dealt into as many parts as their rows need, so no task outgrows its memory."""
+    tasks = {table: store[table].count() // ROWS_PER_TASK + 1 for table in dict.fromkeys(table for table, _, _ in KEYS)}
     parts = []
     for table, cols, folded in KEYS:
-        values = [casefold_key(F.col(c)) if folded else F.col(c).cast("string") for c in cols]
+        values = [(casefold_key(F.col(c)) if folded else F.col(c)).alias(c) for c in cols]
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        parts.append(store[table].where(complete)
-                     .groupBy(F.concat_ws(",", *values).alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("occurrences"))
+        parts.append(store[table].where(complete).select(*values).repartition(tasks[table], *cols)
+                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
                      .where(F.col("occurrences") > 1)
                      .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_name"),
-                             "key_value", "occurrences"))
+                             F.concat_ws(",", *[F.col(c).cast("string") for c in cols]).alias("key_value"), "occurrences"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -67,6 +67,13 @@ def test_summary_counts(spark, planted):
     assert len(got) == 15
 
 
+def test_keys_of_large_tables_are_counted_in_more_parts(spark, planted, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1)
+    found = quality.key_violations(spark, planted)
+    assert found.rdd.getNumPartitions() >= sum(planted[table].count() for table, _, _ in quality.KEYS)
+    assert {tuple(r) for r in found.collect()} == {("accounts", "email", "c@x.com", 2), ("cart_lines", "cart_id,variant_id", "5,100", 2)}
+
+
 def test_rows_are_not_sorted_to_find_their_parents(spark, planted):
     plan = quality.orphan_rows(spark, planted)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == len(quality.FOREIGN_KEYS)
