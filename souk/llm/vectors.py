@@ -6,8 +6,8 @@ ones in order; verified pairs of all passes are united. Members of a group found
 each other in blocks, which makes link counts exact whatever the window missed inside a group.
 
 The more vectors a label has and the closer they lie, the more of them sort between the two of a pair. A sample
-of each label tells how many passes it needs. Where comparing all its vectors takes no more copies of them than
-the passes would, that is done instead, and nothing can be missed.
+of each label tells how many passes it needs. As passes can still miss a pair, an exact check follows: it compares
+all vectors of a label, block by block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from souk.session import materialize
 
 SIGNS = 60  # per pass
 BLOCK = 2048  # vectors that meet in one task at a time
+WIDE = 16384  # the same for the exact check, where larger blocks mean fewer copies of each vector
 SAMPLE = 1000  # vectors per label that tell how crowded it is
 
 
@@ -85,14 +86,25 @@ def _sort_keys(planned: DataFrame, seed: int) -> DataFrame:
         run, "turn int, label int, dims int, key bigint, node bigint, embedding array<float>")
 
 
-def _block_pairs(rows: DataFrame) -> DataFrame:
+def _block_pairs(rows: DataFrame, block: int = BLOCK) -> DataFrame:
     """Deal groups of ``size`` rows into blocks, and repeat each row for every pair of blocks it belongs to."""
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    parts = F.ceil(F.col("size") / block).cast("int")
     return (rows.select("*", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other")))
 
 
+def _ties(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of ``count`` places that pairs (a, b) tie to a smaller one, with the smallest such place."""
+    ties, before = np.arange(count), None
+    while before is None or (ties != before).any():
+        before = ties.copy()
+        np.minimum.at(ties, a, ties[b])
+        np.minimum.at(ties, b, ties[a])
+    tied = np.flatnonzero(ties != np.arange(count))
+    return tied, ties[tied]
+
+
 def _neighbour_links(least: float, reach: int | None = None):
     """For a stretch of vectors: each one with the smallest place it is tied to by verified pairs.
 
@@ -103,17 +115,12 @@ def _neighbour_links(least: float, reach: int | None = None):
         units, nodes = _unit(rows["embedding"]), rows["node"].to_numpy()
         pairs = []
         for begin in range(0, len(rows), 256):
-            near = units[begin:begin + 256] @ units[begin:begin + 256 + window].T >= least
-            a, b = np.nonzero(near)
-            pairs.append(np.stack([a, b])[:, (b > a) & (b <= a + window)] + begin)
-        a, b = np.concatenate(pairs, axis=1)
-        ties, before = np.arange(len(rows)), None
-        while before is None or (ties != before).any():
-            before = ties.copy()
-            np.minimum.at(ties, a, ties[b])
-            np.minimum.at(ties, b, ties[a])
-        tied = np.flatnonzero(ties != np.arange(len(rows)))
-        return pd.DataFrame({"a": nodes[tied], "b": nodes[ties[tied]]})
+            a, b = np.nonzero(units[begin:begin + 256] @ units[begin:begin + 256 + window].T >= least)
+            near = (b > a) & (b <= a + window)
+            if near.any():  # only the ties of a strip are kept: close groups have very many pairs
+                pairs.append(np.stack(_ties(a[near], b[near], b.max() + 1)) + begin)
+        tied, lowest = _ties(*np.concatenate(pairs, axis=1), len(rows)) if pairs else (np.array([], int),) * 2
+        return pd.DataFrame({"a": nodes[tied], "b": nodes[lowest]})
 
     return run
 
@@ -144,9 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, missed: floa
     Vectors that are null or zero, hold null or non-finite numbers, or lack a vec_id link with nothing;
     so do vectors of different length. Equal vectors are compared once and counted as often as they occur.
 
-    In labels too large to compare all vectors, a pair that no third vector ties together is missed if all passes
-    sort it further apart than ``window``. Each label gets as many passes as keep the expected share of such pairs
-    missed at cosine ``least`` to ``missed``; closer pairs are missed less.
+    Large labels are first searched by passes, which compare vectors up to ``window`` places apart, as many as keep
+    the expected share of pairs missed at cosine ``least`` to ``missed``. The exact check finds the rest.
     """
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
               & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -162,8 +168,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, missed: floa
     overlap = F.when(F.col("place") % BLOCK >= BLOCK - window, F.array(block, block + 1)).otherwise(F.array(block))
     near = (sorted_rows.withColumn("block", F.explode(overlap)).groupBy("turn", "label", "dims", "block")
             .applyInPandas(_neighbour_links(least, window), "a bigint, b bigint"))
-    whole = planned.where(~by_pass).select("label", "dims", "node", "embedding", F.col("node").alias("place"), F.coalesce("size", F.lit(1)).alias("size"))
-    links = near.union(_block_pairs(whole).groupBy("label", "dims", "first", "second").applyInPandas(_neighbour_links(least), "a bigint, b bigint"))
+    whole = planned.select("label", "dims", "node", "embedding", F.col("node").alias("place"), F.coalesce("size", F.lit(1)).alias("size"))
+    links = near.union(_block_pairs(whole, WIDE).groupBy("label", "dims", "first", "second").applyInPandas(_neighbour_links(least), "a bigint, b bigint"))
     ties = connected_components(links)
 
     member = distinct.join(ties, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -123,3 +123,17 @@ def test_lone_pairs_in_a_large_crowded_label(spark):
     tied = found["component_id"].reindex(np.arange(size, size + pairs)) == np.arange(pairs)
     assert tied.mean() >= 0.997
     assert len(found) == 2 * tied.sum()
+
+
+def test_no_link_is_lost_where_passes_miss_pairs(spark):
+    rng = np.random.default_rng(8)
+    units = rng.standard_normal((3000, 24))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = rng.standard_normal((400, 24))
+    aside -= (aside * units[:400]).sum(axis=1, keepdims=True) * units[:400]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    every = np.concatenate([units, 0.981 * units[:400] + np.sqrt(1 - 0.981 ** 2) * aside]).astype("float32")
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(3400), "embedding": [*every], "label": 1}),
+                                  "vec_id bigint, embedding array<float>, label int")
+    found = near_duplicate_vectors(table, missed=1.0, window=1).where("n_links > 0").toPandas().set_index("vec_id")["component_id"]
+    assert found.to_dict() == {i: i % 3000 for i in [*range(400), *range(3000, 3400)]}
