@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from souk.llm.words import bytes_of
+from souk.llm.words import blocks, bytes_of
 
 SPACE = ord(" ")
 LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
 SEPARATOR = "\1"
 AT_ONCE = 50  # new parts in one call; longer texts are slower to encode
+BLOCK_BYTES = 1 << 22  # of text in one go; its parts and their places take many times as much memory
 
 
 class ColumnEncoder:
@@ -82,6 +83,16 @@ class ColumnEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end. Nulls count as empty."""
+        ids, ends, size = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], 0
+        for block in blocks([pa.record_batch([texts], ["text"])], size=BLOCK_BYTES):
+            found, found_ends = self._encoded(block["text"])
+            ids.append(found)
+            ends.append(found_ends + size)
+            size += len(found)
+        return np.concatenate(ids), np.concatenate(ends)
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one block of texts, and where each text's ids end."""
         if len(self.known) > self.remembered:
             self._forget()
         offsets, data = bytes_of(texts)
@@ -94,9 +105,11 @@ class ColumnEncoder:
         parts = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(np.append(at, len(data))), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if new := [part for part in distinct if part not in self.known]:
+        numbers = [*map(self.known.get, distinct)]
+        if new := [part for part, number in zip(distinct, numbers) if number is None]:
             self._learn(new)
-        part = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+            numbers = [self.known[part] if number is None else number for part, number in zip(distinct, numbers)]
+        part = np.array(numbers, np.int64)[coded.indices.to_numpy()]
         length = self.length[part]
         ends = np.cumsum(length)
         ids = self.pool[np.repeat(self.start[part] - ends + length, length) + np.arange(ends[-1])]
