@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from souk.operators import quality
-from souk.plans.cleaning import PARENTS_FIRST, clean_snapshot
+from souk.plans.cleaning import PARENTS_FIRST, _graded, clean_snapshot
 from souk.sources import schemas as S
 from souk.sources.store import Store
 
@@ -90,3 +91,19 @@ def test_lost_accounts_take_their_rows_along(spark, planted):
 def test_empty_tables(spark):
     store = Store.of(spark, **{t: spark.createDataFrame([], s) for t, s in S.STATE_SCHEMAS.items()})
     assert {tuple(r)[1:] for r in clean_snapshot(spark, store, new_folder()).collect()} == {(0,) * 6}
+
+
+def test_texts_do_not_travel_to_be_compared(planted):
+    for table in PARENTS_FIRST:
+        assert not {"description", "text", "title", "address_line1", "image_urls"}.intersection(_graded(table, planted[table]).columns)
+
+
+def test_rows_a_microsecond_apart_share_a_key(spark, planted):
+    # Made-up orders.
+    times = [dt.datetime(2026, 4, 1, 12, 0, 0, n) for n in (1, 2)]
+    store = planted.with_tables(purchases=spark.createDataFrame([(20, 2, "Pending", None, t, None) for t in times]
+                                                                + [(21, 2, "Pending", 1, t, None) for t in times],
+                                                                "order_id long, customer_id long, order_status string, total_price int, "
+                                                                "ordered_at timestamp_ntz, delivered_at timestamp_ntz"))
+    found = {r.table_name: tuple(r)[1:] for r in clean_snapshot(spark, store, new_folder()).collect()}
+    assert found["purchases"] == (4, 0, 2, 1, 0, 1)
