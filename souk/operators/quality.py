@@ -116,7 +116,7 @@ KEYS = (
 )
 
 
-ROWS_PER_TASK = 1_000_000  # whose keys are counted in memory together
+ROWS_PER_TASK = 1_000_000  # whose keys or parents are held in memory together
 
 
 def key_violation_rows(store) -> DataFrame:
@@ -171,11 +171,16 @@ FOREIGN_KEYS = (
 
 
 def orphan_row_rows(store) -> DataFrame:
-    """Rows without their parent. Tasks hold only parent ids and let the rows pass by, however many name one parent."""
+    """Rows without their parent. Tasks hold only parent ids and let the rows pass by, however many name one parent.
+
+    Ids are dealt into as many parts as the largest table's rows need: by their size, which is small when they
+    are packed, Spark would put too many into one task.
+    """
     parents = parent_ids(store)
+    tasks = max(store[table].count() for table in QUALITY_TABLES) // ROWS_PER_TASK + 1
     parts = []
     for table, column, kind in FOREIGN_KEYS:
-        parent = parents[kind].hint("shuffle_hash")
+        parent = parents[kind].repartition(tasks, "_parent").hint("shuffle_hash")
         parts.append(store[table].where(F.col(column).isNotNull())
                      .join(parent, F.col(column) == F.col("_parent"), "left_anti")
                      .select(F.lit(table).alias("table_name"), F.lit(column).alias("fk_column"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -84,3 +85,11 @@ def test_all_checks_together_sort_no_rows_either(spark, planted):
     plan = quality.violation_details(planted)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == len(quality.FOREIGN_KEYS)
     assert "SortMergeJoin" not in plan
+
+
+def test_parents_of_large_tables_are_held_in_more_parts(spark, planted, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1)
+    found = quality.orphan_rows(spark, planted)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RepartitionByExpression \[_parent#\d+L?\], 5", plan)) == len(quality.FOREIGN_KEYS)
+    assert {r.row_key for r in found.collect()} == {"11", "101", "21,100"}
