@@ -121,7 +121,7 @@ ROWS_PER_TASK = 1_000_000  # whose keys or parents are held in memory together
 
 def key_violation_rows(store) -> DataFrame:
     """Repeated values of every key. Tables are dealt into as many parts as their rows need, so no task outgrows its memory."""
-    tasks = {table: store[table].count() // ROWS_PER_TASK + 1 for table in dict.fromkeys(table for table, _, _ in KEYS)}
+    tasks = {table: store[table].count() // ROWS_PER_TASK + 2 for table in dict.fromkeys(table for table, _, _ in KEYS)}
     parts = []
     for table, cols, folded in KEYS:
         values = [(casefold_key(F.col(c)) if folded else F.col(c)).alias(c) for c in cols]
